@@ -188,7 +188,7 @@ def wall_clock_seconds(time: Column) -> Column:
     functions and would shift times that fall in a daylight-saving gap.
     """
     pattern = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
-    date = F.try_to_date(F.regexp_extract(time, pattern, 1), F.lit("yyyy-MM-dd"))
+    date = F.try_to_date(F.regexp_extract(time, pattern, 1), "yyyy-MM-dd")
     h, m, s = (F.regexp_extract(time, pattern, i).try_cast("bigint") for i in (2, 3, 4))
     ok = time.rlike(pattern) & (h <= 23) & (m <= 59) & (s <= 59)
     days = F.datediff(date, F.lit("1970-01-01").cast("date")).cast("bigint")
