@@ -81,33 +81,47 @@ def bracket_text(text: Column) -> Column:
     return F.regexp_extract(text, r"(?s)^[^\[]*\[(.*)\][^\]]*\z", 1)
 
 
-def normalize_log_time(text: Column, zone: str = SITE_ZONE) -> Column:
-    """A bracketed log time shown as ``yyyy-MM-dd HH:mm:ss`` in ``zone``.
+def log_time_seconds(text: Column, zone: str = SITE_ZONE) -> Column:
+    """Wall-clock seconds in ``zone`` of a bracketed log time; the epoch if unreadable.
 
     The text between the brackets is read as day/English month/year:hour:
     minute:second and a numeric zone offset.  Unreadable text and impossible
-    dates (``30/Feb``) give the epoch shown in ``zone``
-    (``1970-01-01 08:00:00`` for +08:00).  The result does not depend on the
-    session time zone: the instant is taken as epoch seconds, shifted by the
-    fixed offset and printed with date and integer arithmetic.
+    dates (``30/Feb``) give 0, the epoch.  The instant is taken as epoch
+    seconds and shifted by the fixed offset, so the session time zone plays
+    no part.
     """
     instant = F.try_to_timestamp(bracket_text(text), F.lit(LOG_TIME_PATTERN))
-    seconds = F.coalesce(F.unix_seconds(instant), F.lit(0)) + F.lit(zone_offset_seconds(zone))
-    return wall_clock_text(seconds)
+    return F.coalesce(F.unix_seconds(instant), F.lit(0)) + F.lit(zone_offset_seconds(zone))
+
+
+def normalize_log_time(text: Column, zone: str = SITE_ZONE) -> Column:
+    """A bracketed log time shown as ``yyyy-MM-dd HH:mm:ss`` in ``zone``.
+
+    Unreadable text gives the epoch shown in ``zone`` (``1970-01-01
+    08:00:00`` for +08:00).  In a DataFrame, prefer computing
+    :func:`log_time_seconds` as its own column and formatting that with
+    :func:`wall_clock_text`, which keeps the generated code small.
+    """
+    return wall_clock_text(log_time_seconds(text, zone))
+
+
+def raw_time_text(tok: Column) -> Column:
+    """The two time tokens of a raw line joined by one space."""
+    return F.concat(F.get(tok, TIME_TOKENS[0]), F.lit(" "), F.get(tok, TIME_TOKENS[1]))
 
 
-def format_raw_line(line: Column, zone: str = SITE_ZONE) -> dict[str, Column]:
-    """Columns of the formatted record taken from a raw line.
+def format_raw_tokens(tok: Column, seconds: Column) -> dict[str, Column]:
+    """Columns of the formatted record taken from the tokens of a raw line.
 
-    Returns ``time``, ``url`` (quotes removed), ``traffic`` (as written),
-    ``ip`` (as written) and ``reject_reason`` (``too_few_fields`` for a line
-    under twelve tokens, else null).
+    ``tok`` holds :func:`raw_tokens` and ``seconds`` holds
+    :func:`log_time_seconds` of :func:`raw_time_text`, each computed once in
+    its own projection so the generated code stays small.  Returns ``time``,
+    ``url`` (quotes removed), ``traffic`` (as written), ``ip`` (as written)
+    and ``reject_reason`` (``too_few_fields`` for a line under twelve
+    tokens, else null).
     """
-    tok = raw_tokens(line)
     return {
-        "time": normalize_log_time(
-            F.concat(F.get(tok, TIME_TOKENS[0]), F.lit(" "), F.get(tok, TIME_TOKENS[1])), zone
-        ),
+        "time": wall_clock_text(seconds),
         "url": F.replace(F.get(tok, URL_TOKEN), F.lit('"'), F.lit("")),
         "traffic": F.get(tok, BYTES_TOKEN),
         "ip": F.get(tok, IP_TOKEN),
@@ -120,45 +134,46 @@ def formatted_line(time: Column, url: Column, traffic: Column, ip: Column) -> Co
     return F.concat_ws("\t", time, url, traffic, ip)
 
 
-def parse_formatted_line(line: Column, prefix: str = SITE_PREFIX) -> dict[str, Column]:
-    """Columns of an access fact parsed from a formatted line, plus ``reject_reason``.
+def formatted_fields(line: Column) -> Column:
+    """Tab-separated fields of a formatted line, trailing empty fields dropped."""
+    return F.split(F.regexp_replace(line, r"\t+\z", ""), "\t")
 
-    Fields are split on tabs after dropping trailing empty fields; fields past
-    the fourth are ignored.  The reason is the first that applies of
-    ``too_few_fields``, ``bad_traffic``, ``foreign_url``, ``bad_content_id``
-    and ``bad_time``; it is null for an accepted line.  ``city`` is not set
-    here: it comes from the region lookup.
-    """
-    fields = F.split(F.regexp_replace(line, r"\t+\z", ""), "\t")
-    n_fields = F.size(fields)
-    time = F.get(fields, 0)
-    url = F.get(fields, 1)
-    traffic_text = F.get(fields, 2)
-    ip = F.get(fields, 3)
 
-    traffic = signed_long(traffic_text)
+def content_segments(url: Column, prefix: str = SITE_PREFIX) -> Column:
+    """Path segments after the first ``prefix`` in ``url``, trailing slashes dropped.
 
+    Null when ``url`` does not contain the prefix (case matters).
+    """
     prefix_at = F.instr(url, prefix)
     rest = F.substring(url, prefix_at + F.lit(len(prefix)), F.lit(1 << 30))
-    rest = F.regexp_replace(rest, r"/+\z", "")
-    segments = F.split(rest, "/")
-    has_two = F.size(segments) >= 2
-    id_text = F.get(segments, 1)
-    content_id = signed_long(id_text)
+    return F.when(prefix_at > 0, F.split(F.regexp_replace(rest, r"/+\z", ""), "/"))
+
 
+def parse_formatted_fields(fields: Column, segments: Column) -> dict[str, Column]:
+    """Columns of an access fact from :func:`formatted_fields` and :func:`content_segments`.
+
+    Fields past the fourth are ignored.  ``reject_reason`` is the first that
+    applies of ``too_few_fields``, ``bad_traffic``, ``foreign_url``,
+    ``bad_content_id`` and ``bad_time``, and null for an accepted line.
+    ``city`` is not set here: it comes from the region lookup.
+    """
+    time = F.get(fields, 0)
+    traffic = signed_long(F.get(fields, 2))
+    has_two = F.size(segments) >= 2
+    content_id = signed_long(F.get(segments, 1))
     reason = (
-        F.when(n_fields < 4, F.lit(TOO_FEW_FIELDS))
+        F.when(F.size(fields) < 4, F.lit(TOO_FEW_FIELDS))
         .when(traffic.isNull(), F.lit(BAD_TRAFFIC))
-        .when(prefix_at == 0, F.lit(FOREIGN_URL))
+        .when(segments.isNull(), F.lit(FOREIGN_URL))
         .when(has_two & content_id.isNull(), F.lit(BAD_CONTENT_ID))
         .when(F.length(time) < 10, F.lit(BAD_TIME))
     )
     return {
-        "url": url,
+        "url": F.get(fields, 1),
         "cms_type": F.when(has_two, F.get(segments, 0)).otherwise(F.lit("")),
         "cms_id": F.when(has_two, content_id).otherwise(F.lit(0).cast("bigint")),
         "traffic": traffic,
-        "ip": ip,
+        "ip": F.get(fields, 3),
         "time": time,
         "day": day_of(time),
         "reject_reason": reason,

@@ -12,14 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logstats.functions.logline import (
     SITE_PREFIX,
     SITE_ZONE,
-    TOO_FEW_FIELDS,
-    format_raw_line,
+    content_segments,
+    format_raw_tokens,
+    formatted_fields,
     formatted_line,
-    parse_formatted_line,
+    log_time_seconds,
+    parse_formatted_fields,
+    raw_time_text,
+    raw_tokens,
 )
 from logstats.operators.region import lookup_region, require_valid_ranges
 from logstats.schemas import FACT_COLUMNS, FACT_SCHEMA, FORMATTED_COLUMNS
@@ -32,25 +37,60 @@ UNREADABLE_TIME = "1970-01-01 08:00:00"
 
 # ---------------------------------------------------------------- transforms
 
+BARRIER = "_task"
+
+
+def _filter_barrier():
+    """A column that is not deterministic, placed in the parsing projection.
+
+    The optimizer pushes a filter on ``reject_reason`` below every projection
+    it can see through, inlining the whole parse into the filter: the parse
+    would then run twice per line and the generated code would pass the JVM's
+    64 KB method limit.  A non-deterministic column stops the push at the
+    parse, so it runs once.  Consumers select their columns and drop it.
+    """
+    return F.spark_partition_id().alias(BARRIER)
+
+
+def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """Rows without a reject reason (the filter stays above the parse, see above)."""
+    return parsed.where(F.col("reject_reason").isNull() & (F.col(BARRIER) >= 0))
+
+
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """Rows with a reject reason (the filter stays above the parse, see above)."""
+    return parsed.where(F.col("reject_reason").isNotNull() & (F.col(BARRIER) >= 0))
+
+
 
 def format_lines(lines: DataFrame, line_col: str = "line", zone: str = SITE_ZONE) -> DataFrame:
-    """Raw lines with the formatted fields and ``reject_reason`` added."""
-    return lines.withColumns(format_raw_line(F.col(line_col), zone))
+    """Raw lines with the formatted fields and ``reject_reason`` added.
+
+    The tokens are computed in their own projection and every field reads
+    them from there, so the split runs once per line.
+    """
+    tokens = lines.withColumn("_tok", raw_tokens(F.col(line_col)))
+    tokens = tokens.withColumn("_secs", log_time_seconds(raw_time_text(F.col("_tok")), zone))
+    return tokens.withColumns(format_raw_tokens(F.col("_tok"), F.col("_secs"))).select(
+        *[F.col(c) for c in lines.columns], *FORMATTED_COLUMNS, "reject_reason", _filter_barrier()
+    )
 
 
 def parse_clean(lines: DataFrame, line_col: str = "line", prefix: str = SITE_PREFIX) -> DataFrame:
     """Formatted lines with the fact fields (no city yet) and ``reject_reason`` added."""
-    parsed = parse_formatted_line(F.col(line_col), prefix)
-    return lines.select("*", *[c.alias(f"_f_{n}") for n, c in parsed.items()]).select(
-        *[c for c in lines.columns],
-        *[F.col(f"_f_{n}").alias(n) for n in parsed if n != "reject_reason"],
-        F.col("_f_reject_reason").alias("reject_reason"),
+    staged = lines.withColumn("_fields", formatted_fields(F.col(line_col)))
+    staged = staged.withColumn("_segs", content_segments(F.get(F.col("_fields"), 1), prefix))
+    parsed = parse_formatted_fields(F.col("_fields"), F.col("_segs"))
+    return staged.select(
+        *[F.col(c) for c in lines.columns if c != BARRIER],
+        *[c.alias(n) for n, c in parsed.items()],
+        _filter_barrier(),
     )
 
 
 def to_facts(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
     """Accepted rows of :func:`parse_clean` as access facts with their city."""
-    accepted = parsed.where(F.col("reject_reason").isNull()).select(
+    accepted = accepted_rows(parsed).select(
         *[c for c in FACT_COLUMNS if c != "city"]
     )
     return lookup_region(accepted, ranges).select(*FACT_COLUMNS)
@@ -58,9 +98,7 @@ def to_facts(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Rows set aside, with the columns in ``keep`` and ``reason``."""
-    return parsed.where(F.col("reject_reason").isNotNull()).select(
-        *keep, F.col("reject_reason").alias("reason")
-    )
+    return rejected_rows(parsed).select(*keep, F.col("reject_reason").alias("reason"))
 
 
 def clean_lines(lines: DataFrame, ranges: DataFrame, line_col: str = "line",
@@ -73,15 +111,18 @@ def clean_lines(lines: DataFrame, ranges: DataFrame, line_col: str = "line",
 
 def ingest_parsed(raw: DataFrame, line_col: str = "line", zone: str = SITE_ZONE,
                   prefix: str = SITE_PREFIX) -> DataFrame:
-    """Raw lines through both the format and the clean rules in one projection.
+    """Raw lines through both the format and the clean rules.
 
     A raw line under twelve tokens is set aside as ``too_few_fields``;
     otherwise its formatted fields are joined by tabs and judged by the clean
     rules, exactly as if the format job's output had been read back.
     """
-    fmt = format_raw_line(F.col(line_col), zone)
-    tsv = formatted_line(fmt["time"], fmt["url"], fmt["traffic"], fmt["ip"])
-    staged = raw.select(*raw.columns, tsv.alias("_tsv"), fmt["reject_reason"].alias("_fmt_reason"))
+    fmt = format_lines(raw, line_col, zone)
+    staged = fmt.select(
+        *[F.col(c) for c in raw.columns if c != BARRIER],
+        formatted_line(F.col("time"), F.col("url"), F.col("traffic"), F.col("ip")).alias("_tsv"),
+        F.col("reject_reason").alias("_fmt_reason"),
+    )
     parsed = parse_clean(staged, "_tsv", prefix)
     return parsed.withColumn(
         "reject_reason", F.coalesce(F.col("_fmt_reason"), F.col("reject_reason"))
@@ -105,10 +146,10 @@ def run_format(lines: DataFrame, out_path: str, rejects_path: str, line_col: str
     Returns the formatted rows as a DataFrame (``time, url, traffic, ip``).
     """
     fmt = format_lines(lines, line_col, zone)
-    good = fmt.where(F.col("reject_reason").isNull()).select(*FORMATTED_COLUMNS)
+    good = accepted_rows(fmt).select(*FORMATTED_COLUMNS)
     write_tab_separated(good, out_path, FORMATTED_COLUMNS)
     keep = [c for c in lines.columns]
-    fmt.where(F.col("reject_reason").isNotNull()).select(
+    rejected_rows(fmt).select(
         *keep, F.col("reject_reason").alias("reason")
     ).hint("rebalance").write.mode("errorifexists").parquet(rejects_path)
     return good
@@ -152,7 +193,7 @@ def load_batch(lines: DataFrame, ranges: DataFrame, store: str, rejects_store: s
 
 def read_batched_store(spark: SparkSession, store: str) -> DataFrame:
     """All facts of a batch-loaded store, without the batch column."""
-    schema = FACT_SCHEMA.add("batch", "string")
+    schema = T.StructType(FACT_SCHEMA.fields + [T.StructField("batch", T.StringType())])
     return spark.read.schema(schema).parquet(store).select(*FACT_COLUMNS)
 
 
@@ -210,7 +251,7 @@ def log_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = input_table(spark, data_dir, "access_tsv")
     parsed = parse_clean(lines)
     return (
-        parsed.where(F.col("reject_reason").isNotNull())
+        rejected_rows(parsed)
         .groupBy("log_file", F.col("reject_reason").alias("reason"))
         .agg(F.count(F.lit(1)).alias("lines"))
     )
@@ -238,9 +279,7 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = input_table(spark, data_dir, "access_log")
     fmt = format_lines(raw)
-    days = fmt.where(
-        F.col("reject_reason").isNull() & (F.col("time") != UNREADABLE_TIME)
-    ).select(
+    days = accepted_rows(fmt).where(F.col("time") != UNREADABLE_TIME).select(
         "log_file",
         "line_no",
         F.substring(F.col("log_file"), -8, 8).alias("file_day"),
