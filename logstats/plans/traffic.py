@@ -23,8 +23,8 @@ TOP_IPS = 10
 # Lines per day from one address at which it is flagged for review.
 CRAWLER_MIN_HITS = 500
 
-# Relative standard deviation of the distinct-visitor sketch (HyperLogLog++).
-VISITOR_SKETCH_RSD = 0.015
+# Log2 of the register count of the distinct-visitor sketch (HLL).
+VISITOR_SKETCH_LG_K = 12
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +57,17 @@ def distinct_visitors_per_video(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_distinct_visitors_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct addresses per video and day with a HyperLogLog++ sketch.
+    """Estimated distinct addresses per video and day with a HyperLogLog sketch.
 
-    The sketch is a fixed-size buffer per group that merges map-side, so the
-    cost does not grow with the number of distinct addresses; small counts are
-    exact in practice (linear counting).
+    The DataSketches HLL sketch is a bounded buffer per group (a few KB at
+    ``lg_k`` 12) that merges map-side, so the cost does not grow with the
+    number of distinct addresses.  Small groups stay in its exact list and set
+    modes, so a video with a handful of visitors gets its exact count; large
+    groups have a relative standard error of about 1.6%.
     """
+    sketch = F.hll_sketch_agg("ip", VISITOR_SKETCH_LG_K)
     return video_rows(_facts(spark, data_dir)).groupBy("day", "cms_id").agg(
-        F.approx_count_distinct("ip", VISITOR_SKETCH_RSD).alias("visitors"),
+        F.hll_sketch_estimate(sketch).alias("visitors"),
         F.count(F.lit(1)).alias("visits"),
     )
 
