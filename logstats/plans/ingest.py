@@ -155,15 +155,47 @@ def run_format(lines: DataFrame, out_path: str, rejects_path: str, line_col: str
     return good
 
 
-def run_clean(facts: DataFrame, rejects: DataFrame, facts_path: str, rejects_path: str,
-              mode: str = "errorifexists") -> None:
-    """Store facts partitioned by day and the set-aside lines beside them.
+FACT_OUTCOME = "fact"
+REJECTED_OUTCOME = "rejected"
 
-    The two writes each scan the input once; the set-aside write keeps only
-    the few rejected rows, so it is cheap next to persisting every parsed row.
+
+def clean_outcome(parsed: DataFrame, ranges: DataFrame, keep: list[str]) -> DataFrame:
+    """Every parsed row with its city and ``outcome``: ``fact`` or ``rejected``.
+
+    Fact rows carry the eight fact columns; rejected rows carry the input
+    columns in ``keep`` and ``reason``.  The other columns are null, so a fact
+    file never stores the raw line.  Rejected rows go through the region
+    lookup too (their address matches nothing useful); that is far cheaper
+    than reading and parsing the input a second time.
     """
-    write_fact_table(facts, facts_path, mode=mode)
-    rejects.hint("rebalance").write.mode(mode).parquet(rejects_path)
+    located = lookup_region(parsed.drop(BARRIER), ranges)
+    ok = F.col("reject_reason").isNull()
+    return located.select(
+        *[F.when(ok, F.col(c)).alias(c) for c in FACT_COLUMNS if c != "day"],
+        *[F.when(~ok, F.col(c)).alias(c) for c in keep],
+        F.col("reject_reason").alias("reason"),
+        F.when(ok, F.col("day")).alias("day"),
+        F.when(ok, F.lit(FACT_OUTCOME)).otherwise(F.lit(REJECTED_OUTCOME)).alias("outcome"),
+    )
+
+
+def run_clean(parsed: DataFrame, ranges: DataFrame, root: str, keep: list[str],
+              mode: str = "errorifexists") -> tuple[str, str]:
+    """Store facts by day and the set-aside lines in one pass over the input.
+
+    The rows are written once, partitioned by ``outcome`` and ``day``;
+    returns the paths of the fact store (``outcome=fact``, partitioned by day)
+    and of the set-aside lines (``outcome=rejected``).
+    """
+    out = clean_outcome(parsed, ranges, keep)
+    (out.hint("rebalance", "outcome", "day").sortWithinPartitions("outcome", "day", "time")
+     .write.mode(mode).partitionBy("outcome", "day").parquet(root))
+    return f"{root}/outcome={FACT_OUTCOME}", f"{root}/outcome={REJECTED_OUTCOME}"
+
+
+def read_rejected(spark: SparkSession, path: str, keep: list[str]) -> DataFrame:
+    """Set-aside lines written by :func:`run_clean`: the input columns and ``reason``."""
+    return spark.read.parquet(path).select(*keep, "reason")
 
 
 def batch_of(log_file) -> F.Column:
@@ -215,20 +247,16 @@ def log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formatted lines to typed access facts stored by day; returns the stored facts."""
     lines = input_table(spark, data_dir, "access_tsv")
     ranges = require_valid_ranges(input_table(spark, data_dir, "ip_ranges"))
-    facts, bad = clean_lines(lines, ranges)
-    base = run_folder(spark, "log_clean")
-    run_clean(facts, bad, f"{base}/facts", f"{base}/rejected")
-    return read_fact_table(spark, f"{base}/facts")
+    facts_path, _ = run_clean(parse_clean(lines), ranges, f"{run_folder(spark, 'log_clean')}/store", lines.columns)
+    return read_fact_table(spark, facts_path)
 
 
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines straight to stored access facts in one job; returns the stored facts."""
     raw = input_table(spark, data_dir, "access_log")
     ranges = require_valid_ranges(input_table(spark, data_dir, "ip_ranges"))
-    facts, bad = ingest_lines(raw, ranges)
-    base = run_folder(spark, "log_ingest")
-    run_clean(facts, bad, f"{base}/facts", f"{base}/rejected")
-    return read_fact_table(spark, f"{base}/facts")
+    facts_path, _ = run_clean(ingest_parsed(raw), ranges, f"{run_folder(spark, 'log_ingest')}/store", raw.columns)
+    return read_fact_table(spark, facts_path)
 
 
 def log_clean_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

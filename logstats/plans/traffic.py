@@ -203,7 +203,7 @@ def approx_top_videos(spark: SparkSession, data_dir: str, support: float = 0.01)
     """
     videos = video_rows(_facts(spark, data_dir))
     counts = videos.groupBy("cms_id").agg(F.count(F.lit(1)).alias("est_visits"))
-    total = videos.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("est_visits")).scalar()
     return counts.where(F.col("est_visits") >= F.lit(support) * total)
 
 

@@ -111,3 +111,18 @@ def test_accepted_plus_rejected_equals_input(spark, sf001):
     lines = input_table(spark, sf001, "access_tsv")
     facts, bad = ingest.clean_lines(lines, ranges)
     assert facts.count() + bad.count() == lines.count()
+
+
+def test_one_pass_clean_splits_facts_and_rejects(spark, sf001):
+    lines = input_table(spark, sf001, "access_tsv")
+    ranges = input_table(spark, sf001, "ip_ranges")
+    parsed = ingest.parse_clean(lines)
+    plan = ingest.clean_outcome(parsed, ranges, lines.columns)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("access_tsv.parquet") == 1
+    root = os.path.join(tempfile.mkdtemp(prefix="store-"), "store")
+    facts_path, rejects_path = ingest.run_clean(parsed, ranges, root, lines.columns)
+    facts, bad = ingest.clean_lines(lines, ranges)
+    got = collections.Counter(map(tuple, read_fact_table(spark, facts_path).collect()))
+    assert got == collections.Counter(map(tuple, facts.collect()))
+    got_bad = collections.Counter(map(tuple, ingest.read_rejected(spark, rejects_path, lines.columns).collect()))
+    assert got_bad == collections.Counter(map(tuple, bad.collect()))
