@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from logstats.operators.sessions import EPOCH_DAY, sessions, video_transitions
 from logstats.plans.ingest import format_lines
 from logstats.session import input_table
 
+LOG = logging.getLogger("logstats")
+
 # Damping of the video flow rank.
 DAMPING = 0.85
 
@@ -180,7 +184,7 @@ def crawler_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawler score for every client address in the raw logs, learned from reviewed labels."""
     features = address_features(input_table(spark, data_dir, "access_log"))
     scored, auc = train_and_score(features, input_table(spark, data_dir, "crawler_labels"))
-    print(f"crawler_classifier: holdout area under ROC = {auc}")
+    LOG.info("crawler classifier: holdout area under ROC = %s", auc)
     return scored
 
 

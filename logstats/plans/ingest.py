@@ -203,30 +203,30 @@ def batch_of(log_file) -> F.Column:
     return F.regexp_extract(log_file, r"([0-9]{8})", 1)
 
 
-def load_batch(lines: DataFrame, ranges: DataFrame, store: str, rejects_store: str,
-               batch: str, line_col: str = "line", prefix: str = SITE_PREFIX) -> None:
-    """Load one file-day batch of formatted lines into the fact store.
-
-    Facts are stored under ``day=<access day>/batch=<file day>`` and written
-    with dynamic partition overwrite: a rerun replaces exactly the partitions
-    of its own batch, a late line lands in its own (earlier) day next to that
-    day's other batches, and a run stopped midway commits nothing, so running
-    it again is always safe.
+def load_batch(lines: DataFrame, ranges: DataFrame, root: str, batch: str,
+               line_col: str = "line", prefix: str = SITE_PREFIX) -> None:
+    """Load one file-day batch of formatted lines into the store at ``root``.
+
+    Rows are written once, under ``outcome=<fact|rejected>/day=<access
+    day>/batch=<file day>``, with dynamic partition overwrite: a rerun
+    replaces exactly the partitions of its own batch, a late line lands in
+    its own (earlier) day next to that day's other batches, and a run stopped
+    midway commits nothing, so running it again is always safe.  The batch
+    filter includes a plain substring test that the Parquet reader can
+    evaluate while scanning.
     """
-    part = lines.where(batch_of(F.col("log_file")) == F.lit(batch))
-    parsed = parse_clean(part, line_col, prefix)
-    facts = to_facts(parsed, ranges).withColumn("batch", F.lit(batch))
-    write_fact_table(facts, store, mode="overwrite", extra_partitions=("batch",))
-    bad = rejected(parsed, list(lines.columns)).withColumn("batch", F.lit(batch))
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "batch"
-    ).parquet(rejects_store)
+    in_batch = F.col("log_file").contains(batch) & (batch_of(F.col("log_file")) == F.lit(batch))
+    parsed = parse_clean(lines.where(in_batch), line_col, prefix)
+    out = clean_outcome(parsed, ranges, list(lines.columns)).withColumn("batch", F.lit(batch))
+    (out.hint("rebalance", "outcome", "day").sortWithinPartitions("outcome", "day", "time")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("outcome", "day", "batch").parquet(root))
 
 
-def read_batched_store(spark: SparkSession, store: str) -> DataFrame:
+def read_batched_store(spark: SparkSession, root: str) -> DataFrame:
     """All facts of a batch-loaded store, without the batch column."""
     schema = T.StructType(FACT_SCHEMA.fields + [T.StructField("batch", T.StringType())])
-    return spark.read.schema(schema).parquet(store).select(*FACT_COLUMNS)
+    return spark.read.schema(schema).parquet(f"{root}/outcome={FACT_OUTCOME}").select(*FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- queries
@@ -267,11 +267,11 @@ def log_clean_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = input_table(spark, data_dir, "access_tsv")
     ranges = require_valid_ranges(input_table(spark, data_dir, "ip_ranges"))
-    base = run_folder(spark, "log_clean_incremental")
+    root = f"{run_folder(spark, 'log_clean_incremental')}/store"
     batches = [r[0] for r in lines.select(batch_of(F.col("log_file")).alias("b")).distinct().collect()]
     for batch in sorted(batches):
-        load_batch(lines, ranges, f"{base}/facts", f"{base}/rejected", batch)
-    return read_batched_store(spark, f"{base}/facts")
+        load_batch(lines, ranges, root, batch)
+    return read_batched_store(spark, root)
 
 
 def log_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:

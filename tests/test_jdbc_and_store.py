@@ -90,17 +90,16 @@ def test_fact_store_prunes_days_and_keeps_day_text(spark, sf0001):
 def test_batches_rerun_in_any_order_equal_one_pass(spark, sf0001):
     lines = input_table(spark, sf0001, "access_tsv")
     ranges = input_table(spark, sf0001, "ip_ranges")
-    base = tempfile.mkdtemp(prefix="batches-")
-    store, rejects = os.path.join(base, "facts"), os.path.join(base, "rejected")
+    store = os.path.join(tempfile.mkdtemp(prefix="batches-"), "store")
     batches = sorted(r[0] for r in lines.select(ingest.batch_of(F.col("log_file"))).distinct().collect())
     for b in reversed(batches):
-        ingest.load_batch(lines, ranges, store, rejects, b)
-    ingest.load_batch(lines, ranges, store, rejects, batches[0])
-    ingest.load_batch(lines, ranges, store, rejects, batches[-1])
+        ingest.load_batch(lines, ranges, store, b)
+    ingest.load_batch(lines, ranges, store, batches[0])
+    ingest.load_batch(lines, ranges, store, batches[-1])
     facts, bad = ingest.clean_lines(lines, ranges)
     got = collections.Counter(map(tuple, ingest.read_batched_store(spark, store).collect()))
     assert got == collections.Counter(map(tuple, facts.collect()))
-    assert spark.read.parquet(rejects).count() == bad.count()
+    assert spark.read.parquet(os.path.join(store, "outcome=rejected")).count() == bad.count()
 
 
 def test_accepted_plus_rejected_equals_input(spark, sf001):
