@@ -41,8 +41,6 @@ BAD_CONTENT_ID = "bad_content_id"
 BAD_TIME = "bad_time"
 REJECT_REASONS = (TOO_FEW_FIELDS, BAD_TRAFFIC, FOREIGN_URL, BAD_CONTENT_ID, BAD_TIME)
 
-# Bracketed log time, e.g. ``10/Nov/2016:00:01:02 +0800`` (English month, numeric offset).
-LOG_TIME_PATTERN = "d/MMM/yyyy:HH:mm:ss Z"
 OUTPUT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 # A whole string of optional sign and ASCII digits (``\z``: no trailing newline).
@@ -58,13 +56,17 @@ def zone_offset_seconds(zone: str) -> int:
     return seconds if m.group(1) == "+" else -seconds
 
 
-def raw_tokens(line: Column) -> Column:
+def raw_tokens(line: Column, limit: int = MIN_RAW_TOKENS + 1) -> Column:
     """Tokens of a raw line: trailing spaces removed, then split on single spaces.
 
     Empty tokens between doubled spaces count, so a doubled space shifts the
-    later fields, as in the servers' own field numbering.
+    later fields, as in the servers' own field numbering.  Only the first
+    ``MIN_RAW_TOKENS`` tokens are ever read, so the split stops after
+    ``limit - 1`` separators and leaves the rest of the line (the long agent
+    text) in the last element: the token count still tells whether a line is
+    long enough, at a fraction of the cost.
     """
-    return F.split(F.regexp_replace(line, r" +\z", ""), " ")
+    return F.split(F.regexp_replace(line, r" +\z", ""), " ", limit)
 
 
 def signed_long(text: Column) -> Column:
@@ -81,6 +83,10 @@ def bracket_text(text: Column) -> Column:
     return F.regexp_extract(text, r"(?s)^[^\[]*\[(.*)\][^\]]*\z", 1)
 
 
+# Bracketed log time, e.g. ``10/Nov/2016:00:01:02 +0800`` (English month, numeric offset).
+LOG_TIME_PATTERN = "d/MMM/yyyy:HH:mm:ss Z"
+
+
 def log_time_seconds(text: Column, zone: str = SITE_ZONE) -> Column:
     """Wall-clock seconds in ``zone`` of a bracketed log time; the epoch if unreadable.
 

@@ -90,7 +90,7 @@ FEATURES = [
 def address_features(raw: DataFrame) -> DataFrame:
     """Behaviour features per client address from raw lines of 12 or more tokens."""
     fmt = format_lines(raw)
-    tok = raw_tokens(F.col("line"))
+    tok = raw_tokens(F.col("line"), MIN_RAW_TOKENS + 2)
     rows = fmt.where(F.size(tok) >= MIN_RAW_TOKENS).select(
         "ip",
         F.substring("time", 1, 10).alias("date"),
