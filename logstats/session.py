@@ -19,19 +19,17 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The shared work folder of the session, creating a local one if unset."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {_CHECKPOINT_KEY} to a folder that every executor can reach"
             )
-        root = tempfile.mkdtemp(prefix="logstats-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="logstats-"))
+        root = sc.getCheckpointDir()
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
