@@ -100,6 +100,11 @@ def log_time_seconds(text: Column, zone: str = SITE_ZONE) -> Column:
     return F.coalesce(F.unix_seconds(instant), F.lit(0)) + F.lit(zone_offset_seconds(zone))
 
 
+def log_time_readable(text: Column) -> Column:
+    """Whether a bracketed log time can be read (see :func:`log_time_seconds`)."""
+    return F.try_to_timestamp(bracket_text(text), F.lit(LOG_TIME_PATTERN)).isNotNull()
+
+
 def normalize_log_time(text: Column, zone: str = SITE_ZONE) -> Column:
     """A bracketed log time shown as ``yyyy-MM-dd HH:mm:ss`` in ``zone``.
 

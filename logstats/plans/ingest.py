@@ -10,6 +10,7 @@ accepted plus set-aside rows always equal the input.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +21,9 @@ from logstats.functions.logline import (
     content_segments,
     format_raw_tokens,
     formatted_fields,
+    BAD_TIME,
     formatted_line,
+    log_time_readable,
     log_time_seconds,
     parse_formatted_fields,
     raw_time_text,
@@ -63,15 +66,25 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
 
 
 
-def format_lines(lines: DataFrame, line_col: str = "line", zone: str = SITE_ZONE) -> DataFrame:
+def format_lines(lines: DataFrame, line_col: str = "line", zone: str = SITE_ZONE,
+                 reject_unreadable_time: bool = False) -> DataFrame:
     """Raw lines with the formatted fields and ``reject_reason`` added.
 
     The tokens are computed in their own projection and every field reads
-    them from there, so the split runs once per line.
+    them from there, so the split runs once per line.  By default a time that
+    cannot be read becomes the epoch and the line is kept; with
+    ``reject_unreadable_time`` such a line is set aside as ``bad_time``.
     """
     tokens = lines.withColumn("_tok", raw_tokens(F.col(line_col)))
-    tokens = tokens.withColumn("_secs", log_time_seconds(raw_time_text(F.col("_tok")), zone))
-    return tokens.withColumns(format_raw_tokens(F.col("_tok"), F.col("_secs"))).select(
+    time_text = raw_time_text(F.col("_tok"))
+    tokens = tokens.withColumn("_secs", log_time_seconds(time_text, zone))
+    formatted = tokens.withColumns(format_raw_tokens(F.col("_tok"), F.col("_secs")))
+    if reject_unreadable_time:
+        formatted = formatted.withColumn(
+            "reject_reason",
+            F.coalesce(F.col("reject_reason"), F.when(~log_time_readable(time_text), F.lit(BAD_TIME))),
+        )
+    return formatted.select(
         *[F.col(c) for c in lines.columns], *FORMATTED_COLUMNS, "reject_reason", _filter_barrier()
     )
 
@@ -110,14 +123,14 @@ def clean_lines(lines: DataFrame, ranges: DataFrame, line_col: str = "line",
 
 
 def ingest_parsed(raw: DataFrame, line_col: str = "line", zone: str = SITE_ZONE,
-                  prefix: str = SITE_PREFIX) -> DataFrame:
+                  prefix: str = SITE_PREFIX, reject_unreadable_time: bool = False) -> DataFrame:
     """Raw lines through both the format and the clean rules.
 
     A raw line under twelve tokens is set aside as ``too_few_fields``;
     otherwise its formatted fields are joined by tabs and judged by the clean
     rules, exactly as if the format job's output had been read back.
     """
-    fmt = format_lines(raw, line_col, zone)
+    fmt = format_lines(raw, line_col, zone, reject_unreadable_time)
     staged = fmt.select(
         *[F.col(c) for c in raw.columns if c != BARRIER],
         formatted_line(F.col("time"), F.col("url"), F.col("traffic"), F.col("ip")).alias("_tsv"),
@@ -179,18 +192,34 @@ def clean_outcome(parsed: DataFrame, ranges: DataFrame, keep: list[str]) -> Data
     )
 
 
+class RejectedLinesError(ValueError):
+    """Raised by a strict run when lines were set aside."""
+
+
 def run_clean(parsed: DataFrame, ranges: DataFrame, root: str, keep: list[str],
-              mode: str = "errorifexists") -> tuple[str, str]:
+              mode: str = "errorifexists", strict: bool = False) -> tuple[str, str]:
     """Store facts by day and the set-aside lines in one pass over the input.
 
     The rows are written once, partitioned by ``outcome`` and ``day``;
     returns the paths of the fact store (``outcome=fact``, partitioned by day)
-    and of the set-aside lines (``outcome=rejected``).
+    and of the set-aside lines (``outcome=rejected``).  With ``strict`` the
+    run raises :class:`RejectedLinesError` when any line was set aside,
+    after the write, so the lines can be inspected where they were stored.
     """
     out = clean_outcome(parsed, ranges, keep)
     (out.hint("rebalance", "outcome", "day").sortWithinPartitions("outcome", "day", "time")
      .write.mode(mode).partitionBy("outcome", "day").parquet(root))
-    return f"{root}/outcome={FACT_OUTCOME}", f"{root}/outcome={REJECTED_OUTCOME}"
+    facts_path, rejects_path = f"{root}/outcome={FACT_OUTCOME}", f"{root}/outcome={REJECTED_OUTCOME}"
+    if strict:
+        try:
+            reasons = parsed.sparkSession.read.parquet(rejects_path).groupBy("reason").count().collect()
+        except AnalysisException:
+            reasons = []
+        if reasons:
+            listed = ", ".join(f"{r['reason']}: {r['count']}" for r in reasons)
+            raise RejectedLinesError(f"lines set aside in {rejects_path} ({listed})")
+    return facts_path, rejects_path
+
 
 
 def read_rejected(spark: SparkSession, path: str, keep: list[str]) -> DataFrame:

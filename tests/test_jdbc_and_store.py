@@ -125,3 +125,16 @@ def test_one_pass_clean_splits_facts_and_rejects(spark, sf001):
     assert got == collections.Counter(map(tuple, facts.collect()))
     got_bad = collections.Counter(map(tuple, ingest.read_rejected(spark, rejects_path, lines.columns).collect()))
     assert got_bad == collections.Counter(map(tuple, bad.collect()))
+
+
+def test_strict_clean_raises_when_lines_are_set_aside(spark, sf0001):
+    lines = input_table(spark, sf0001, "access_tsv")
+    ranges = input_table(spark, sf0001, "ip_ranges")
+    root = os.path.join(tempfile.mkdtemp(prefix="strict-"), "store")
+    with pytest.raises(ingest.RejectedLinesError):
+        ingest.run_clean(ingest.parse_clean(lines), ranges, root, lines.columns, strict=True)
+    clean_only = lines.where(F.col("line").startswith("2024-03-0"))
+    good = ingest.accepted_rows(ingest.parse_clean(clean_only)).select(*lines.columns)
+    root2 = os.path.join(tempfile.mkdtemp(prefix="strict-"), "store")
+    facts_path, _ = ingest.run_clean(ingest.parse_clean(good), ranges, root2, lines.columns, strict=True)
+    assert read_fact_table(spark, facts_path).count() == good.count()

@@ -131,3 +131,24 @@ def test_ingest_equals_format_then_clean(spark):
     tsv = fmt.select(F.concat_ws("\t", "time", "url", "traffic", "ip").alias("line"))
     via = [tuple(r) for r in parse_clean(tsv).select("cms_id", "time", "reject_reason").collect()]
     assert via == direct[:5]
+
+
+def test_unreadable_time_can_be_set_aside(spark):
+    lines = [raw(), raw(time="[bad +0800]"), raw(time="[30/Feb/2024:00:01:02 +0800]")]
+    df = spark.createDataFrame([(l,) for l in lines], "line string")
+    kept = [r.reject_reason for r in format_lines(df).collect()]
+    strict = [r.reject_reason for r in format_lines(df, reject_unreadable_time=True).collect()]
+    assert kept == [None, None, None]
+    assert strict == [None, "bad_time", "bad_time"]
+
+
+def test_traffic_sum_overflow_raises(spark):
+    from logstats.operators.ranking import daily_video_traffic
+
+    big = 9223372036854775807
+    facts = spark.createDataFrame(
+        [("u", "video", 1, big, "1.1.1.1", "c", "t", "20240315"), ("u", "video", 1, 1, "1.1.1.1", "c", "t", "20240315")],
+        "url string, cms_type string, cms_id long, traffic long, ip string, city string, time string, day string",
+    )
+    with pytest.raises(Exception, match="(?i)overflow"):
+        daily_video_traffic(facts, "20240315").collect()
