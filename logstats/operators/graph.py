@@ -17,8 +17,8 @@ def stationary_rank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85
     both go to all vertices evenly, ``r`` is proportional to the solution of
     ``x(v) = (1 - d)/V + d * sum over u->v of x(u) w(u,v)/W(u)``, in which
     dangling mass simply leaks away.  So each round is one join of the edges
-    with the current values and one aggregation by target, with no global sum
-    inside the loop; the values are normalized once at the end.
+    with the current in-flows and one aggregation by target, with no global
+    sum inside the loop; the values are normalized once at the end.
 
     Every ``check_every`` rounds the values are checkpointed (cutting the
     lineage) and the L1 change of the last round is measured; iteration stops
@@ -34,22 +34,32 @@ def stationary_rank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85
     )
     jump = (1 - damping) / n
 
-    x = checkpoint(v.withColumn("x", F.lit(1.0 / n)))
+    # Values are kept sparse: ``flow`` holds the in-flow of vertices that have
+    # one, and x(u) = jump + d * flow(u) with a missing flow meaning 0.  A round
+    # is then one join of the links with the flow and one aggregation.
+    def value(col):
+        return F.lit(jump) + F.lit(damping) * F.coalesce(col, F.lit(0.0))
+
+    flow = checkpoint(
+        links.groupBy("dst").agg(F.sum(F.lit(1.0 / n) * F.col("p")).alias("f")).withColumnRenamed("dst", "id")
+    )
     for i in range(1, max_rounds + 1):
-        prev = x
-        flow = links.join(prev, links["src"] == prev["id"]).groupBy("dst").agg(
-            F.sum(F.col("x") * F.col("p")).alias("_in")
-        )
-        x = v.join(flow, v["id"] == flow["dst"], "left").select(
-            "id", (F.lit(jump) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x")
+        prev = flow
+        flow = (
+            links.join(prev, links["src"] == prev["id"], "left")
+            .groupBy("dst")
+            .agg(F.sum(value(F.col("f")) * F.col("p")).alias("f"))
+            .withColumnRenamed("dst", "id")
         )
         if i % check_every == 0 or i == max_rounds:
-            x = checkpoint(x)
-            change = x.join(prev.withColumnRenamed("x", "_old"), "id").agg(
-                F.sum(F.abs(F.col("x") - F.col("_old")))
+            flow = checkpoint(flow)
+            old = prev.withColumnRenamed("f", "_old")
+            change = flow.join(old, "id", "full").agg(
+                F.sum(F.abs(F.coalesce("f", F.lit(0.0)) - F.coalesce("_old", F.lit(0.0))))
             ).first()[0]
-            if change is not None and change < tolerance:
+            if change is not None and damping * change < tolerance:
                 break
+    x = v.join(flow, "id", "left").select("id", value(F.col("f")).alias("x"))
     total = x.agg(F.sum("x")).scalar()
     return x.select(F.col("id").alias("cms_id"), (F.col("x") / total).alias("rank"))
 
