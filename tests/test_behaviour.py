@@ -158,6 +158,7 @@ def test_crawler_classifier_quality(spark, sf01_or_skip):
 
 
 def test_latest_label_wins_ties_to_crawler(spark):
+    # Addresses and review labels made up for the test.
     rows = [
         ("1.1.1.1", 0, datetime.datetime(2024, 4, 1), "a"),
         ("1.1.1.1", 1, datetime.datetime(2024, 4, 2), "a"),
