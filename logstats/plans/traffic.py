@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logstats.functions.logline import hour_of
+from logstats.functions.logline import day_of, hour_of, raw_tokens
 from logstats.operators.ranking import top_k_per_group, video_rows
 from logstats.operators.region import lookup_region
 from logstats.session import input_table
@@ -207,6 +207,34 @@ def approx_top_videos(spark: SparkSession, data_dir: str, support: float = 0.01)
     return counts.where(F.col("est_visits") >= F.lit(support) * total)
 
 
+def status_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, bytes and distinct addresses per access day and HTTP status class.
+
+    Reads the raw server lines of twelve or more tokens; the day is that of
+    the normalized time (``19700101`` for unreadable times), the class is
+    ``2xx`` .. ``5xx`` from the status token or ``other``, and bytes count
+    only byte fields that are plain digits.  A rising share of ``5xx`` or
+    ``4xx`` lines is the first sign of a failing server or a broken link.
+    """
+    from logstats.plans.ingest import accepted_rows, format_lines
+
+    fmt = accepted_rows(format_lines(input_table(spark, data_dir, "access_log")))
+    tok = raw_tokens(F.col("line"))
+    status = F.get(tok, 8)
+    rows = fmt.select(
+        day_of(F.col("time")).alias("day"),
+        F.when(status.rlike(r"^[1-5][0-9][0-9]\z"), F.concat(F.substring(status, 1, 1), F.lit("xx")))
+        .otherwise(F.lit("other")).alias("status_class"),
+        F.when(F.col("traffic").rlike(r"^[0-9]+\z"), F.col("traffic").try_cast("bigint")).alias("bytes"),
+        "ip",
+    )
+    return rows.groupBy("day", "status_class").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("bytes").alias("bytes"),
+        F.count_distinct("ip").alias("visitors"),
+    )
+
+
 # Reference SQL (DuckDB).
 HOURLY_VISITS_SQL = """
 SELECT day, CAST(substr(time, 12, 2) AS INTEGER) AS hour, count(*) AS visits,
@@ -302,3 +330,24 @@ SELECT cms_id, count(*) AS est_visits FROM access_facts WHERE cms_type = 'video'
 GROUP BY cms_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM access_facts WHERE cms_type = 'video')
 """
+
+STATUS_DAILY_SUMMARY_SQL = r"""
+WITH t AS (
+  SELECT string_split(regexp_replace(line, ' +$', ''), ' ') AS tok FROM access_log
+), f AS (
+  SELECT tok,
+    coalesce(
+      strftime(make_timestamp(CAST(epoch_us(try_strptime(
+        regexp_extract(tok[4] || ' ' || tok[5], '^[^\[]*\[(.*)\][^\]]*$', 1),
+        '%d/%b/%Y:%H:%M:%S %z')) AS BIGINT) + 28800000000), '%Y-%m-%d %H:%M:%S'),
+      '1970-01-01 08:00:00') AS time
+  FROM t WHERE len(tok) >= 12
+)
+SELECT replace(substr(time, 1, 10), '-', '') AS day,
+       CASE WHEN regexp_full_match(tok[9], '[1-5][0-9][0-9]') THEN substr(tok[9], 1, 1) || 'xx' ELSE 'other' END
+         AS status_class,
+       count(*) AS requests,
+       CAST(sum(CASE WHEN regexp_full_match(tok[10], '[0-9]+') THEN TRY_CAST(tok[10] AS BIGINT) END) AS BIGINT) AS bytes,
+       count(DISTINCT tok[1]) AS visitors
+FROM f GROUP BY ALL
+"""
