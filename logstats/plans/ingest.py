@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logstats.functions.logline import (
+    BAD_TIME,
     SITE_PREFIX,
     SITE_ZONE,
     content_segments,
     format_raw_tokens,
     formatted_fields,
-    BAD_TIME,
     formatted_line,
     log_time_readable,
     log_time_seconds,
@@ -32,7 +32,7 @@ from logstats.functions.logline import (
 from logstats.operators.region import lookup_region, require_valid_ranges
 from logstats.schemas import FACT_COLUMNS, FACT_SCHEMA, FORMATTED_COLUMNS
 from logstats.session import input_table, run_folder
-from logstats.sources.files import read_fact_table, write_fact_table, write_tab_separated
+from logstats.sources.files import read_fact_table, write_tab_separated
 
 # Marks the fallback time given to lines whose time cannot be read.
 UNREADABLE_TIME = "1970-01-01 08:00:00"
@@ -65,7 +65,6 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull() & (F.col(BARRIER) >= 0))
 
 
-
 def format_lines(lines: DataFrame, line_col: str = "line", zone: str = SITE_ZONE,
                  reject_unreadable_time: bool = False) -> DataFrame:
     """Raw lines with the formatted fields and ``reject_reason`` added.
