@@ -15,7 +15,7 @@ from logstats.functions.logline import (
 )
 from logstats.operators.graph import stationary_rank
 from logstats.operators.ranking import video_rows
-from logstats.operators.sessions import EPOCH_DAY, sessions, video_transitions
+from logstats.operators.sessions import EPOCH_DAY, session_length_distribution, sessions, video_transitions
 from logstats.plans.ingest import format_lines
 from logstats.session import input_table
 
@@ -34,6 +34,11 @@ def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions(input_table(spark, data_dir, "access_facts"))
 
 
+def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: number of sessions, quantiles of their length and hits, mean hits."""
+    return session_length_distribution(input_table(spark, data_dir, "access_facts"))
+
+
 def video_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stationary rank of the video-to-video flow within sessions."""
     edges, vertices = video_transitions(input_table(spark, data_dir, "access_facts"))

@@ -219,3 +219,25 @@ def test_sample_is_repeatable_and_sized(spark, sf001):
     assert abs(len(ra) - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
     full = collections.Counter(tuple(r) for r in input_table(spark, sf001, "access_facts").collect())
     assert not (collections.Counter(ra) - full)
+
+
+def test_session_length_distribution_within_rank_bound(spark, sf001):
+    sessions = behaviour.visit_sessions(spark, sf001).collect()
+    per_day = collections.defaultdict(lambda: ([], []))
+    fmt = "%Y-%m-%d %H:%M:%S"
+    for r in sessions:
+        start = datetime.datetime.strptime(r.session_start, fmt)
+        end = datetime.datetime.strptime(r.session_end, fmt)
+        per_day[start.strftime("%Y%m%d")][0].append(int((end - start).total_seconds()))
+        per_day[start.strftime("%Y%m%d")][1].append(r.hits)
+    rows = behaviour.session_lengths(spark, sf001).collect()
+    assert {r.day for r in rows} == set(per_day)
+    for r in rows:
+        lengths, hits = (sorted(v) for v in per_day[r.day])
+        n = len(lengths)
+        assert r.sessions == n and abs(r.avg_hits - sum(hits) / n) < 1e-9
+        for values, q, got in ((lengths, 0.5, r.p50_seconds), (lengths, 0.9, r.p90_seconds),
+                               (lengths, 0.99, r.p99_seconds), (hits, 0.5, r.p50_hits), (hits, 0.9, r.p90_hits)):
+            assert got in values
+            lo, hi = values.index(got) + 1, n - values[::-1].index(got)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
