@@ -85,3 +85,16 @@ def test_city_counts_sum_to_video_visits(spark, sf001):
     per_city = facts.where("cms_type = 'video' AND day = '20240315'").groupBy("city", "cms_id").count()
     summed = {r.cms_id: r.total for r in per_city.groupBy("cms_id").agg(F.sum("count").alias("total")).collect()}
     assert summed == {r.cms_id: r.times for r in daily_video_visits(facts, "20240315").collect()}
+
+
+def test_large_range_table_joins_on_block_and_salt(spark, sf0001):
+    from logstats.operators.region import lookup_region
+
+    facts = input_table(spark, sf0001, "access_facts").select("ip", "day")
+    ranges = input_table(spark, sf0001, "ip_ranges")
+    out = lookup_region(facts, ranges, broadcast_max_rows=0, salt_buckets=8)
+    plan = plan_of(out)
+    join = next(line for line in plan.split("\n") if "Join" in line and "_block" in line)
+    assert "_salt" in join and "_rs" in join
+    assert not any(node in plan for node in NESTED_LOOPS)
+    assert out.count() == facts.count()
