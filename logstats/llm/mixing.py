@@ -24,7 +24,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Weights at the start and the end of the run; sources in order of their names take them in turn.
 CURRICULUM = ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5))
 MOST_PASSES = 3
-_ROWS_PER_SLICE = 20_000
+_ROWS_PER_SLICE = 5_000
 
 
 def word_count(text: Column) -> Column:

@@ -5,10 +5,11 @@ into more segments than that, so in some segment the two agree, or differ by one
 where one-deletion neighbourhoods are indexed as well.  Documents that share a segment
 subset are candidates, and candidates are compared exactly.
 
-* Sets are banded by size; a band's segments and deletion neighbourhoods are chosen by what
-  they cost (:func:`allocate`).
-* An empty segment says little, so it is only searched by documents whose other segments
-  aren't enough to be sure.
+* Sets are banded by size, and the larger of two sets searches in its own band.  The shortest
+  sets are indexed whole with their one-deletion neighbourhoods, longer ones by segments.
+* There are some more segments than two similar sets can differ in, so a document may skip as
+  many, and it skips those that it shares with the most others: boilerplate, or segments that
+  hold nothing.  A document whose other segments are its own has no similar one.
 * Links matter only between documents that aren't connected yet: each group of candidates is
   first compared with one of its members, and with others in later rounds.  What is then
   still apart is compared pair by pair, so no link that would join two components is missed.
@@ -19,29 +20,26 @@ linked without any comparison.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logstats.llm.columns import slices
-from logstats.llm.components import connected_components
+from logstats.llm.components import connected_groups
 from logstats.session import checkpoint, input_table
 
 WORDS = 5
 #: Similarity in percent from which on two documents are linked.
 SIMILAR = 80
-STAR_ROUNDS = 3
 _BAND_RATIO = 1.6
 _KEYS_PER_BUCKET = 500_000
 _KEYS_AT_ONCE = 2_000_000
 _CACHED_WORDS = 400_000
-_MISSED_COST = 5_000.0
 
 
 class _WordHashes(dict):
@@ -84,67 +82,59 @@ def _most_apart(size: int) -> int:
 
 
 @cache
-def allocate(largest: int) -> tuple[int, int]:
-    """Segments of a band, and how many of them get deletion neighbourhoods.
-
-    Cost is the number of index keys of a set, plus the chance that too many of its segments
-    are empty times what searching by empty segments costs.
-    """
-    need, best = _most_apart(largest) + 1, None
-    for deletions in range(min(need // 2, 3) + 1):
-        for segments in range(need - deletions, need - deletions + 8 + need // 4):
-            empty = segments * (1 - 1 / segments) ** largest
-            spare = segments + deletions - need
-            short = 1 - math.exp(-empty) * sum(empty**k / math.factorial(k) for k in range(min(spare, 60) + 1))
-            cost = segments + deletions * largest / segments + _MISSED_COST * max(0.0, short)
-            if best is None or cost < best[0]:
-                best = cost, segments, deletions
-    return best[1:]
+def _band_limits() -> np.ndarray:
+    """The largest size of each band."""
+    limits = [4, 8]
+    while limits[-1] < 1 << 40:
+        limits.append(int(limits[-1] * _BAND_RATIO))
+    return np.array(limits)
 
 
 def _band(size: int) -> int:
-    return int(math.log(size + 1e-9) / math.log(_BAND_RATIO)) if size > 1 else 0
+    return int(np.searchsorted(_band_limits(), size))
+
+
+@cache
+def allocate(band: int) -> tuple[int, bool]:
+    """Segments of a band, and whether sets lacking one element are indexed, too.
+
+    Up to a difference of one, a whole set and its neighbourhood are the most selective keys
+    and cost one for each element; above, a segment costs one key and covers one difference.
+    """
+    need = _most_apart(int(_band_limits()[band])) + 1
+    return (1, need > 1) if need <= 2 else (need + 4 + need // 3, False)
 
 
-def _largest(band: int) -> int:
-    """The largest size that :func:`_band` puts into ``band``."""
-    size = int(_BAND_RATIO ** (band + 1)) + 1
-    while _band(size) > band:
-        size -= 1
-    return size
+def _may_skip(size: int) -> int:
+    """How many of its shared keys a set can do without and still find all similar ones."""
+    segments, deletions = allocate(_band(size))
+    return segments + deletions - _most_apart(size) - 1 if segments > 1 else 0
 
 
 def index_keys(ids: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The index keys of non-empty ``sets``, and whose they are: ``~id`` for keys to be found by only."""
+    """The index keys of non-empty ``sets``, and whose they are: ``~id`` in bands of larger sets."""
     members = [(k, band) for k, s in enumerate(sets) for band in range(_band(len(s)), _band(len(s) * 100 // SIMILAR) + 1)]
     if not members:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     which, bands = np.array(members).T
-    plans = np.array([allocate(_largest(b)) for b in bands.tolist()])
-    segments, deletions = plans.T
+    segments, deletions = np.array([allocate(b) for b in bands.tolist()]).T
     sizes = np.array([len(s) for s in sets])[which]
     elements = np.concatenate([sets[k] for k in which.tolist()])
     owner = np.repeat(np.arange(len(which)), sizes)
     first = np.cumsum(segments) - segments
     mixed = _mix(elements + np.uint64(1))
-    segment = ((mixed >> np.uint64(32)) % segments[owner].astype(np.uint64)).astype(np.int64)
-    at = first[owner] + segment
-    held = np.bincount(at, minlength=segments.sum())
+    at = first[owner] + ((mixed >> np.uint64(32)) % segments[owner].astype(np.uint64)).astype(np.int64)
     subset = np.zeros(segments.sum(), np.uint64)
     np.add.at(subset, at, mixed)
     place_owner = np.repeat(np.arange(len(which)), segments)
-    place = (np.arange(len(subset)) - first[place_owner]).astype(np.uint64) + (bands[place_owner].astype(np.uint64) << np.uint64(40))
-    place = _mix(place)
-    # What a document can be sure of without its empty segments, against what it needs.
-    wide = np.arange(len(subset)) - first[place_owner] < deletions[place_owner]
-    sure = np.bincount(place_owner, np.minimum(held, 1 + wide), len(which))
-    needy = sure <= sizes * 2 * (100 - SIMILAR) // (100 + SIMILAR)
-    out = wide[at]
-    keys = np.concatenate([_mix(subset ^ place), _mix((subset[at] - mixed)[out] ^ place[at[out]])])
-    whose = np.concatenate([place_owner, owner[out]])
-    bare = np.concatenate([held == 0, held[at[out]] == 1])
-    found = ids[which[whose]]
-    return keys, np.where(bare & ~needy[whose], ~found, found)
+    place = (np.arange(len(subset)) - first[place_owner]).astype(np.uint64)
+    place = _mix(place + (bands[place_owner].astype(np.uint64) << np.uint64(40)))
+    lacking = deletions[owner] > 0
+    keys = np.concatenate([_mix(subset ^ place), _mix((subset[at] - mixed)[lacking] ^ place[at[lacking]])])
+    whose = which[np.concatenate([place_owner, owner[lacking]])]
+    own = np.concatenate([place_owner, owner[lacking]])
+    own = bands[own] == np.array([_band(len(s)) for s in sets])[whose]
+    return keys, np.where(own, ids[whose], ~ids[whose])
 
 
 def _bucket_keys(buckets: int):
@@ -186,31 +176,31 @@ def _bucket_keys(buckets: int):
 
 
 def _groups(bucket: pa.Table) -> pa.Table:
-    """Groups of documents that share a key, each set of documents once."""
+    """Groups of documents that share a key; keys with the same documents are one group."""
     keys = np.concatenate([np.frombuffer(b, "<u4") for b in bucket["keys"].to_pylist()])
     whose = np.concatenate([np.frombuffer(b, "<i8") for b in bucket["ids"].to_pylist()])
-    order = np.argsort(keys, kind="stable")
+    order = np.lexsort((whose, keys))
     keys, whose = keys[order], whose[order]
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     ends = np.r_[starts[1:], len(keys)]
     several = ends - starts > 1
-    found: dict[bytes, np.ndarray] = {}
+    found: dict[bytes, int] = {}
     for a, b in zip(starts[several].tolist(), ends[several].tolist(), strict=True):
-        group = whose[a:b]
-        if group.max() >= 0:
-            group = np.unique(np.where(group < 0, ~group, group))
-            if len(group) > 1:
-                found.setdefault(xxhash.xxh3_64_digest(group.tobytes()), group)
-    return pa.table({"group_id": pa.array([int.from_bytes(k, "little", signed=True) for k in found], pa.int64()),
-                     "members": pa.array([g.tolist() for g in found.values()], pa.list_(pa.int64()))})
+        if whose[b - 1] >= 0:  # else nobody searches here
+            group = whose[a:b].tobytes()
+            found[group] = found.get(group, 0) + 1
+    members = [np.frombuffer(g, "<i8").tolist() for g in found]
+    return pa.table({"group_id": pa.array([xxhash.xxh3_64_intdigest(g) >> 1 for g in found], pa.int64()),
+                     "n_keys": pa.array(found.values(), pa.int64()), "members": pa.array(members, pa.list_(pa.int64()))})
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (p for batch in batches for p in slices(batch)):
         sets = shingle_sets(part["text"].to_pylist())
         yield pa.RecordBatch.from_arrays(
-            [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())],
-            ["doc_id", "n_shingles", "digest"])
+            [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+             pa.array([_may_skip(len(s)) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())],
+            ["doc_id", "n_shingles", "may_skip", "digest"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,42 +226,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own included.
     """
     docs = docs.select("doc_id", "text")
-    sized = checkpoint(docs.mapInArrow(_sizes, "doc_id long, n_shingles long, digest binary"))
+    sized = checkpoint(docs.mapInArrow(_sizes, "doc_id long, n_shingles long, may_skip long, digest binary"))
     firsts = sized.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    known = checkpoint(sized.join(firsts, "digest", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")))
+    known = checkpoint(sized.join(firsts, "digest", "left").select(
+        "doc_id", "n_shingles", "may_skip", F.coalesce("first", "doc_id").alias("first")))
     n_keys = (known.agg(F.sum("n_shingles")).first()[0] or 0) * 0.5
     buckets = 1 + int(n_keys / _KEYS_PER_BUCKET)
     groups = (
         docs.mapInArrow(_bucket_keys(buckets), "bucket long, keys binary, ids binary")
-        .groupBy("bucket").applyInArrow(_groups, "group_id long, members array<long>")
+        .groupBy("bucket").applyInArrow(_groups, "group_id long, n_keys long, members array<long>")
+    )
+    member = F.col("member")
+    shared = groups.select("group_id", "n_keys", F.size("members").alias("n_members"), F.explode("members").alias("member")).select(
+        "group_id", "n_keys", "n_members", F.when(member < 0, F.bitwise_not(member)).otherwise(member).alias("doc_id"), (member >= 0).alias("own"))
+    most_shared = Window.partitionBy("doc_id", "own").orderBy(F.desc("n_members"), "group_id", "n_keys").rowsBetween(Window.unboundedPreceding, 0)
+    held = checkpoint(
+        shared.join(known, "doc_id").withColumn("searches", F.col("own") & (F.sum("n_keys").over(most_shared) > F.col("may_skip")))
+        .groupBy("group_id", F.col("first").alias("id")).agg(F.max("searches").alias("searches"), F.first("n_shingles").alias("size"))
     )
-    held = groups.select("group_id", F.explode("members").alias("doc_id")).distinct()
-    held = checkpoint(held.join(known, "doc_id").select("group_id", F.col("first").alias("id")).distinct())
+    searched = held.groupBy("group_id").agg(F.max("searches").alias("any"), F.count("*").alias("n")).where("any and n > 1")
+    held = checkpoint(held.join(searched.select("group_id"), "group_id"))
     texts = checkpoint(docs.join(held.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    apart = held.withColumn("component", F.col("id"))
-    links = tested = None
-    for turn in range(STAR_ROUNDS + 1):
-        in_group = apart.groupBy("group_id").agg(
-            F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("centre"),
-            F.min("component").alias("low"), F.max("component").alias("high"),
-        ).where("low != high")
-        apart = checkpoint(apart.join(in_group.select("group_id", "centre"), "group_id"))
-        if apart.isEmpty():
-            break
-        if turn < STAR_ROUNDS:
-            pairs = apart.where("component != centre.component").select(F.col("centre.id").alias("x"), F.col("id").alias("y"))
-        else:
-            other = apart.select("group_id", F.col("id").alias("y"), F.col("component").alias("_component"))
-            pairs = apart.join(other, "group_id").where("component < _component").select(F.col("id").alias("x"), "y")
-        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        pairs = checkpoint(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
-        found = checkpoint(_links(pairs, texts))
-        links = found if links is None else links.union(found)
-        tested = pairs if tested is None else tested.union(pairs)
-        components = checkpoint(connected_components(links))
-        apart = held.join(components, "id", "left").select("group_id", "id", F.coalesce("component", "id").alias("component"))
-    if links is None:
-        return known.select("doc_id", "n_shingles", F.col("first").alias("component_id"))
+
+    def similar_sizes(x: Column, y: Column) -> Column:
+        return F.least(x["size"], y["size"]) * 100 >= F.greatest(x["size"], y["size"]) * SIMILAR
+
+    components = connected_groups(held, similar_sizes, lambda pairs: _links(pairs, texts))
     components = components.select(F.col("id").alias("first"), "component")
     return known.join(components, "first", "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
 
