@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, max_bytes: int = _BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
