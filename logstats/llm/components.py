@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def connected_groups(held: DataFrame, plausible: Callable[[Column, Column], Column],
-                     compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                     compare: Callable[[DataFrame], DataFrame], star_rounds: int = STAR_ROUNDS) -> DataFrame:
     """Components of items that may be linked within groups: ``(id, component)``.
 
     ``held`` has rows ``(group_id, id, searches, ...)``; two items of a group are compared if
@@ -55,12 +55,12 @@ def connected_groups(held: DataFrame, plausible: Callable[[Column, Column], Colu
     row = F.struct(*carried, "component")
     links = tested = None
     components = held.select("id", F.col("id").alias("component")).distinct()
-    for turn in range(STAR_ROUNDS + 1):
+    for turn in range(star_rounds + 1):
         draw = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
         open_groups = apart.groupBy("group_id").agg(
             F.min_by(row, draw).alias("other"), F.min("component").alias("low"), F.max("component").alias("high")
         ).where("low != high").select("group_id", "other")
-        if turn == STAR_ROUNDS:
+        if turn == star_rounds:
             searching = apart.where("searches").select("group_id", row.alias("other"))
             open_groups = searching.join(open_groups.select("group_id"), "group_id", "left_semi")
         pairs = apart.join(open_groups, "group_id").where(
