@@ -59,6 +59,8 @@ def stationary_rank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85
             ).first()[0]
             if change is not None and damping * change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"the ranks have not settled after {max_rounds} rounds")
     x = v.join(flow, "id", "left").select("id", value(F.col("f")).alias("x"))
     total = x.agg(F.sum("x")).scalar()
     return x.select(F.col("id").alias("cms_id"), (F.col("x") / total).alias("rank"))

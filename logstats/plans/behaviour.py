@@ -24,9 +24,8 @@ LOG = logging.getLogger("logstats")
 # Damping of the video flow rank.
 DAMPING = 0.85
 
-# Smoothing factor and look-back of the visit forecast.
+# Smoothing factor of the visit forecast.
 FORECAST_ALPHA = 0.3
-FORECAST_DAYS = 14
 
 
 def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +44,12 @@ def video_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return stationary_rank(edges, vertices, DAMPING)
 
 
-def visit_forecast(facts: DataFrame, alpha: float = FORECAST_ALPHA, days: int = FORECAST_DAYS,
+def visit_forecast(facts: DataFrame, alpha: float = FORECAST_ALPHA,
                    last_day: str | None = None) -> DataFrame:
-    """Next-day visits per video: an exponentially weighted mean of its recent days.
+    """Next-day visits of every video: an exponentially weighted mean of all its days.
 
-    Day ``last_day - k`` (k = 0 .. days-1) gets weight ``(1 - alpha)**k``; a
-    day without visits counts as zero, so the mean is the weighted sum divided
-    by the sum of all the weights.  That is one aggregation per video with
+    Day ``last_day - k`` gets weight ``alpha * (1 - alpha)**k``, which sums to 1
+    over all days; a day without visits counts as zero.  That is one aggregation per video with
     no calendar to fill in.  ``last_day`` defaults to the latest day with
     video visits.  Returns ``cms_id, forecast_day, forecast_visits,
     last_day_visits``.
@@ -64,12 +62,11 @@ def visit_forecast(facts: DataFrame, alpha: float = FORECAST_ALPHA, days: int =
     else:
         end = F.to_date(F.lit(last_day), "yyyyMMdd")
     age = F.datediff(end, F.col("date"))
-    recent = dated.where((age >= 0) & (age < days)).withColumn("age", age)
+    recent = dated.where(age >= 0).withColumn("age", age)
     counts = recent.groupBy("cms_id", "age").agg(F.count(F.lit(1)).alias("visits"))
-    total_weight = (1 - (1 - alpha) ** days) / alpha
     weight = F.pow(F.lit(1 - alpha), F.col("age"))
     per_video = counts.groupBy("cms_id").agg(
-        (F.sum(weight * F.col("visits")) / F.lit(total_weight)).alias("forecast_visits"),
+        (F.sum(weight * F.col("visits")) * F.lit(alpha)).alias("forecast_visits"),
         F.coalesce(F.sum(F.when(F.col("age") == 0, F.col("visits"))), F.lit(0)).cast("bigint").alias("last_day_visits"),
     )
     next_day = F.replace(F.date_add(end, 1).cast("string"), F.lit("-"), F.lit(""))

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logstats.functions.logline import SITE_PREFIX, SITE_ZONE, wall_clock_seconds, wall_clock_text, zone_offset_seconds
 from logstats.operators.ranking import top_k_per_group
+from logstats.operators.sessions import EPOCH_DAY
 from logstats.plans.ingest import ingest_parsed, rejected, to_facts
 from logstats.schemas import FACT_COLUMNS, FACT_SCHEMA
 
@@ -150,14 +151,15 @@ def windowed_visits_stream(spark: SparkSession, source: str, ranges: DataFrame,
 
     The event time is the access instant (the local wall clock minus the
     site's offset).  A window is written once, when the watermark passes its
-    end; lines arriving after that are dropped.  Output rows carry the window
+    end; lines arriving after that are dropped.  Lines without a readable time
+    belong to no window and are left out.  Output rows carry the window
     bounds as local wall-clock text.
     """
     facts = stream_facts(raw_stream(spark, source, max_files_per_trigger), ranges)
     offset = zone_offset_seconds(zone)
     timed = facts.withColumn(
         "event_time", F.timestamp_seconds(wall_clock_seconds(F.col("time")) - F.lit(offset))
-    ).where(F.col("event_time").isNotNull())
+    ).where(F.col("event_time").isNotNull() & (F.col("day") != EPOCH_DAY))
     counts = (
         timed.withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", window), "cms_type")

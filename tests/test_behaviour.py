@@ -104,14 +104,12 @@ def test_forecast_matches_brute_force(spark, sf001):
     rows = facts.where("cms_type = 'video' AND day <> '19700101'").select("cms_id", "day").collect()
     days = collections.Counter((r.cms_id, datetime.datetime.strptime(r.day, "%Y%m%d").date()) for r in rows)
     last = max(d for _, d in days)
-    alpha, k = behaviour.FORECAST_ALPHA, behaviour.FORECAST_DAYS
-    norm = sum((1 - alpha) ** i for i in range(k))
+    alpha = behaviour.FORECAST_ALPHA
     want = collections.defaultdict(float)
     for (cid, d), c in days.items():
-        age = (last - d).days
-        if 0 <= age < k:
-            want[cid] += (1 - alpha) ** age * c / norm
-    assert set(got) == set(want)
+        want[cid] += alpha * (1 - alpha) ** (last - d).days * c
+    assert set(got) == set(want) == {cid for cid, _ in days}
+    assert any((last - max(d for c, d in days if c == cid)).days >= 21 for cid in got)
     assert all(abs(got[c].forecast_visits - want[c]) < 1e-9 for c in want)
     assert {r.forecast_day for r in got.values()} == {(last + datetime.timedelta(days=1)).strftime("%Y%m%d")}
 

@@ -17,7 +17,7 @@ from logstats.plans import ingest, publish
 from logstats.schemas import FACT_SCHEMA, VISITS_TABLE
 from logstats.session import input_table
 from logstats.sources.files import read_fact_table, write_fact_table
-from logstats.sources.jdbc import read_table, replace_days
+from logstats.sources.jdbc import quoted, read_table, replace_days
 
 DERBY = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -138,3 +138,8 @@ def test_strict_clean_raises_when_lines_are_set_aside(spark, sf0001):
     root2 = os.path.join(tempfile.mkdtemp(prefix="strict-"), "store")
     facts_path, _ = ingest.run_clean(ingest.parse_clean(good), ranges, root2, lines.columns, strict=True)
     assert read_fact_table(spark, facts_path).count() == good.count()
+
+
+def test_names_are_quoted_as_the_database_wants(spark):
+    assert quoted(spark, "jdbc:mysql://host/stats", "day") == "`day`"
+    assert quoted(spark, "jdbc:derby:memory:x", "day") == '"day"'
