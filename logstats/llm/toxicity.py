@@ -147,7 +147,7 @@ class Reader:
         if len(self.weighed) > _CACHED_WORDS:
             self.weighed.clear()
         pieces, get = self.pieces(text), self.weighed.get
-        for piece in pieces - self.weighed.keys():
+        for piece in [p for p in pieces if p not in self.weighed]:
             self.weighed[piece] = max(
                 (self.weights.get(k, 0.0) for w in self.plain(piece) for k in _evidence_keys(w)), default=0.0)
         found = sorted(filter(None, map(get, pieces)), reverse=True)
