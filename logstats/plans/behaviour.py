@@ -17,7 +17,7 @@ from logstats.operators.graph import stationary_rank
 from logstats.operators.ranking import video_rows
 from logstats.operators.sessions import EPOCH_DAY, session_length_distribution, sessions, video_transitions
 from logstats.plans.ingest import format_lines
-from logstats.session import input_table
+from logstats.session import checkpoint, input_table
 
 LOG = logging.getLogger("logstats")
 
@@ -183,8 +183,12 @@ def train_and_score(features: DataFrame, labels: DataFrame) -> tuple[DataFrame,
 
 
 def crawler_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crawler score for every client address in the raw logs, learned from reviewed labels."""
-    features = address_features(input_table(spark, data_dir, "access_log"))
+    """Crawler score for every client address in the raw logs, learned from reviewed labels.
+
+    The features, one row per address, are kept, so the logs are read once for
+    training, checking and scoring.
+    """
+    features = checkpoint(address_features(input_table(spark, data_dir, "access_log")))
     scored, auc = train_and_score(features, input_table(spark, data_dir, "crawler_labels"))
     LOG.info("crawler classifier: holdout area under ROC = %s", auc)
     return scored

@@ -196,9 +196,12 @@ class RejectedLinesError(ValueError):
 
 
 def run_clean(parsed: DataFrame, ranges: DataFrame, root: str, keep: list[str],
-              mode: str = "errorifexists", strict: bool = False) -> tuple[str, str]:
+              mode: str = "errorifexists", strict: bool = False, codec: str = "snappy") -> tuple[str, str]:
     """Store facts by day and the set-aside lines in one pass over the input.
 
+    ``mode="overwrite"`` replaces the store at ``root``; ``codec`` is the
+    compression of its Parquet files.
+
     The rows are written once, partitioned by ``outcome`` and ``day``;
     returns the paths of the fact store (``outcome=fact``, partitioned by day)
     and of the set-aside lines (``outcome=rejected``).  With ``strict`` the
@@ -207,7 +210,8 @@ def run_clean(parsed: DataFrame, ranges: DataFrame, root: str, keep: list[str],
     """
     out = clean_outcome(parsed, ranges, keep)
     (out.hint("rebalance", "outcome", "day").sortWithinPartitions("outcome", "day", "time")
-     .write.mode(mode).partitionBy("outcome", "day").parquet(root))
+     .write.mode(mode).option("partitionOverwriteMode", "static")
+     .partitionBy("outcome", "day").parquet(root, compression=codec))
     facts_path, rejects_path = f"{root}/outcome={FACT_OUTCOME}", f"{root}/outcome={REJECTED_OUTCOME}"
     if strict:
         try:
@@ -231,30 +235,33 @@ def batch_of(log_file) -> F.Column:
     return F.regexp_extract(log_file, r"([0-9]{8})", 1)
 
 
+# Folder name of the batch of log files without a day in their name.
+UNDATED_BATCH = "undated"
+
+
 def load_batch(lines: DataFrame, ranges: DataFrame, root: str, batch: str,
                line_col: str = "line", prefix: str = SITE_PREFIX) -> None:
     """Load one file-day batch of formatted lines into the store at ``root``.
 
-    Rows are written once, under ``outcome=<fact|rejected>/day=<access
-    day>/batch=<file day>``, with dynamic partition overwrite: a rerun
-    replaces exactly the partitions of its own batch, a late line lands in
-    its own (earlier) day next to that day's other batches, and a run stopped
-    midway commits nothing, so running it again is always safe.  The batch
-    filter includes a plain substring test that the Parquet reader can
-    evaluate while scanning.
+    Rows are written once, under ``batch=<file day>/outcome=<fact|rejected>/
+    day=<access day>``.  A rerun replaces the whole batch, also on days that
+    a corrected batch no longer has; other batches stay as they are.  A run
+    stopped midway is simply run again.  The batch filter includes a plain
+    substring test that the Parquet reader can evaluate while scanning.
     """
     in_batch = F.col("log_file").contains(batch) & (batch_of(F.col("log_file")) == F.lit(batch))
     parsed = parse_clean(lines.where(in_batch), line_col, prefix)
-    out = clean_outcome(parsed, ranges, list(lines.columns)).withColumn("batch", F.lit(batch))
+    out = clean_outcome(parsed, ranges, list(lines.columns))
     (out.hint("rebalance", "outcome", "day").sortWithinPartitions("outcome", "day", "time")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("outcome", "day", "batch").parquet(root))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("outcome", "day").parquet(f"{root}/batch={batch or UNDATED_BATCH}"))
 
 
 def read_batched_store(spark: SparkSession, root: str) -> DataFrame:
     """All facts of a batch-loaded store, without the batch column."""
-    schema = T.StructType(FACT_SCHEMA.fields + [T.StructField("batch", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{root}/outcome={FACT_OUTCOME}").select(*FACT_COLUMNS)
+    parts = [T.StructField("batch", T.StringType()), T.StructField("outcome", T.StringType())]
+    stored = spark.read.schema(T.StructType(FACT_SCHEMA.fields + parts)).parquet(root)
+    return stored.where(F.col("outcome") == FACT_OUTCOME).select(*FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- queries
@@ -290,16 +297,22 @@ def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_clean_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load formatted logs one file-day batch at a time; returns the stored facts.
 
-    The list of batches is the set of file days, one small row each; every
-    batch is then its own Spark job.
+    The lines are split by batch once, so that every load reads only its own
+    part.  The list of batches is the set of file days, one small row each;
+    every batch is then its own Spark job.
     """
     lines = input_table(spark, data_dir, "access_tsv")
     ranges = require_valid_ranges(input_table(spark, data_dir, "ip_ranges"))
-    root = f"{run_folder(spark, 'log_clean_incremental')}/store"
-    batches = [r[0] for r in lines.select(batch_of(F.col("log_file")).alias("b")).distinct().collect()]
-    for batch in sorted(batches):
-        load_batch(lines, ranges, root, batch)
-    return read_batched_store(spark, root)
+    base = run_folder(spark, "log_clean_incremental")
+    batch = F.coalesce(batch_of(F.col("log_file")), F.lit(""))
+    folder = F.when(batch == "", UNDATED_BATCH).otherwise(batch)
+    (lines.withColumn("_batch", folder).hint("rebalance", "_batch")
+     .write.partitionBy("_batch").parquet(f"{base}/lines"))
+    split = spark.read.schema(T.StructType([*lines.schema.fields, T.StructField("_batch", T.StringType())])).parquet(f"{base}/lines")
+    for name in sorted(r[0] for r in split.select("_batch").distinct().collect()):
+        part = split.where(F.col("_batch") == name).select(*lines.columns)
+        load_batch(part, ranges, f"{base}/store", "" if name == UNDATED_BATCH else name)
+    return read_batched_store(spark, f"{base}/store")
 
 
 def log_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,12 @@ def read_payments_explicit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Payment CSV files whose first line is a header; types inferred from all values."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    """Payment CSV files whose first line is a header; types inferred from all values.
+
+    Every file's header is checked: reading fails if one names other columns
+    or has them in another order.
+    """
+    return spark.read.csv(path, header=True, inferSchema=True, enforceSchema=False)
 
 
 def bind_record(df: DataFrame, record: type) -> DataFrame:
@@ -115,7 +119,7 @@ def learner_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.split(F.col("line"), r"\|").alias("f"),
     )
     valid = keyed.where(
-        (F.size("f") >= 4) & F.get("f", 0).rlike(_INTEGER) & F.get("f", 0).try_cast("int").isNotNull()
+        (F.size("f") >= 4) & F.get("f", 0).rlike(_INTEGER) & F.get("f", 0).try_cast("bigint").isNotNull()
     )
     names = valid.groupBy(F.get("f", 0).try_cast("bigint").alias("customer_id")).agg(
         F.min(F.struct("line", F.get("f", 1).alias("name"))).alias("r")
@@ -165,7 +169,7 @@ LEARNER_PAYMENT_TOTALS_SQL = _UNIQUE_PAYMENTS_SQL + """
 , ls AS (SELECT line, string_split(line, '|') AS f FROM learner_lines),
 lrn AS (
   SELECT CAST(f[1] AS BIGINT) AS id, f[2] AS name FROM ls
-  WHERE len(f) >= 4 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+  WHERE len(f) >= 4 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY CAST(f[1] AS BIGINT) ORDER BY line) = 1
 )
 SELECT customer_id, any_value(lrn.name) AS name, count(*) AS payments, CAST(sum(amount) AS DOUBLE) AS total_paid

@@ -99,7 +99,34 @@ def test_batches_rerun_in_any_order_equal_one_pass(spark, sf0001):
     facts, bad = ingest.clean_lines(lines, ranges)
     got = collections.Counter(map(tuple, ingest.read_batched_store(spark, store).collect()))
     assert got == collections.Counter(map(tuple, facts.collect()))
-    assert spark.read.parquet(os.path.join(store, "outcome=rejected")).count() == bad.count()
+    assert spark.read.parquet(store).where("outcome = 'rejected'").count() == bad.count()
+
+
+def test_rerun_of_a_corrected_batch_removes_its_old_rows(spark, sf0001):
+    ranges = input_table(spark, sf0001, "ip_ranges")
+    store = os.path.join(tempfile.mkdtemp(prefix="batches-"), "store")
+
+    def load(batch, *days):  # made-up lines
+        rows = [(f"access_{batch}", f"{day} 10:00:00\thttp://www.example.com/video/7\t5\t1.2.3.4") for day in days]
+        ingest.load_batch(spark.createDataFrame(rows, "log_file string, line string"), ranges, store, batch)
+
+    load("20240301", "2024-03-01")
+    load("20240302", "2024-03-01", "2024-03-02")
+    load("20240302", "2024-03-02")
+    assert sorted(r.day for r in ingest.read_batched_store(spark, store).collect()) == ["20240301", "20240302"]
+
+
+def test_clean_replaces_a_store_with_the_chosen_codec(spark, sf0001):
+    lines = input_table(spark, sf0001, "access_tsv")
+    ranges = input_table(spark, sf0001, "ip_ranges")
+    root = os.path.join(tempfile.mkdtemp(prefix="store-"), "store")
+    ingest.run_clean(ingest.parse_clean(lines), ranges, root, lines.columns)
+    part = lines.where(F.col("line").contains("2024-03-1"))
+    facts_path, _ = ingest.run_clean(ingest.parse_clean(part), ranges, root, lines.columns, mode="overwrite", codec="gzip")
+    facts, _ = ingest.clean_lines(part, ranges)
+    assert collections.Counter(read_fact_table(spark, facts_path).collect()) == collections.Counter(facts.collect())
+    files = [f for _, _, names in os.walk(root) for f in names if f.endswith(".parquet")]
+    assert files and all(f.endswith(".gz.parquet") for f in files)
 
 
 def test_accepted_plus_rejected_equals_input(spark, sf001):
