@@ -249,7 +249,9 @@ def load_batch(lines: DataFrame, ranges: DataFrame, root: str, batch: str,
     stopped midway is simply run again.  The batch filter includes a plain
     substring test that the Parquet reader can evaluate while scanning.
     """
-    in_batch = F.col("log_file").contains(batch) & (batch_of(F.col("log_file")) == F.lit(batch))
+    in_batch = F.coalesce(batch_of(F.col("log_file")), F.lit("")) == F.lit(batch)
+    if batch:
+        in_batch = F.col("log_file").contains(batch) & in_batch
     parsed = parse_clean(lines.where(in_batch), line_col, prefix)
     out = clean_outcome(parsed, ranges, list(lines.columns))
     (out.hint("rebalance", "outcome", "day").sortWithinPartitions("outcome", "day", "time")
