@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ _BYTES_AT_ONCE = 1 << 20
 _ENTRIES_PER_BUCKET = 400_000
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(1).integers(0, 2**63, 256, np.uint64)
-_RUN = np.dtype([("anchor", "<u8"), ("digest", "<u8"), ("doc_id", "<i8"), ("start", "<i8"), ("n", "<i8")])
+_RUN = np.dtype([("anchor", "<u8"), ("digest", "<u8"), ("doc_id", "<i8"), ("start", "<u4"), ("n", "<u4")])
 
 
 def _power(n: int) -> np.uint64:
@@ -90,6 +91,29 @@ def _texts(part: pa.RecordBatch) -> list[bytes]:
     return [(t or "").encode("utf-8", "surrogatepass") for t in part["text"].to_pylist()]
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as compressed bytes, which are shuffled at two thirds of the cost."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for part in (p for batch in batches for p in slices(batch)):
+        yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(map(pack, _texts(part)), pa.binary())], ["doc_id", "packed"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Runs of rows with their texts, of about ``max_bytes`` or one text at most."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        texts, size = [], 0
+        for at, packed in enumerate(batch["packed"].to_pylist()):
+            text = unpack(packed)
+            if texts and size + len(text) > max_bytes:
+                yield batch.slice(at - len(texts), len(texts)), texts
+                texts, size = [], 0
+            texts.append(text)
+            size += len(text)
+        if texts:
+            yield batch.slice(batch.num_rows - len(texts)), texts
+
+
 def _by_bucket(buckets: int, anchors: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     """Each bucket with its entries' columns as bytes."""
     bucket = (_mix(anchors) % np.uint64(buckets)).astype(np.int64)
@@ -144,7 +168,7 @@ def _repeated(bucket: pa.Table) -> pa.Table:
     compare = several & new_digest  # one of each kind is enough to find the others' parts
     out = whole | compare
     runs = runs[out]
-    return pa.table({"doc_id": runs["doc_id"], "start": runs["start"], "n": runs["n"], "anchor": runs["anchor"].view("<i8"),
+    return pa.table({"doc_id": runs["doc_id"], "start": runs["start"].astype("<i8"), "n": runs["n"].astype("<i8"), "anchor": runs["anchor"].view("<i8"),
                      "whole": whole[out], "compare": compare[out]})
 
 
@@ -152,8 +176,8 @@ def _details(buckets: int):
     """The hashes of all windows of the runs to compare."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in slices(batch, _BYTES_AT_ONCE)):
-            data, begins = _joined(_texts(part))
+        for part, texts in _unpacked(batches, _BYTES_AT_ONCE):
+            data, begins = _joined(texts)
             runs = [(i, begins[k], r["start"], r["n"], r["anchor"])
                     for k, (i, found) in enumerate(zip(part["doc_id"].to_pylist(), part["runs"].to_pylist(), strict=True)) for r in found]
             doc_id, begin, start, n, anchor = np.array(runs, np.int64).T
@@ -182,9 +206,9 @@ def _equal_windows(bucket: pa.Table) -> pa.Table:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (p for batch in batches for p in slices(batch)):
+    for part, texts in _unpacked(batches, 4 * _BYTES_AT_ONCE):
         rows = []
-        for text, found in zip(_texts(part), part["found"].to_pylist(), strict=True):
+        for text, found in zip(texts, part["found"].to_pylist(), strict=True):
             spans: list[list[int]] = []
             for start, end in sorted((r["start"], r["start"] + r["n"] - 1 + WINDOW) for r in found or ()):
                 if spans and start <= spans[-1][1]:
@@ -204,6 +228,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     ``spans`` are the removed byte ranges, ends excluded, and ``kept`` the other bytes.
     """
     docs = docs.select("doc_id", "text")
+    texts = docs.mapInArrow(_packed, "doc_id long, packed binary")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + int(size / 80 / _ENTRIES_PER_BUCKET)
     runs = checkpoint(
@@ -212,12 +237,12 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     )
     unsure = runs.where("compare").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("runs"))
     parts = (
-        docs.join(unsure, "doc_id").mapInArrow(_details(buckets), "bucket long, hashes binary, doc_ids binary, places binary")
+        texts.join(unsure, "doc_id").mapInArrow(_details(buckets), "bucket long, hashes binary, doc_ids binary, places binary")
         .groupBy("bucket").applyInArrow(_equal_windows, "doc_id long, start long, n long")
     )
     found = checkpoint(runs.where("whole").select("doc_id", "start", "n").union(parts))
     by_doc = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("found"))
-    return docs.join(by_doc, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
+    return texts.join(by_doc, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
 
 
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
