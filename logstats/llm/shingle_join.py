@@ -9,7 +9,8 @@ subset are candidates, and candidates are compared exactly.
   sets are indexed whole with their one-deletion neighbourhoods, longer ones by segments.
 * There are some more segments than two similar sets can differ in, so a document may skip as
   many, and it skips those that it shares with the most others: boilerplate, or segments that
-  hold nothing.  A document whose other segments are its own has no similar one.
+  hold nothing.  All documents rank segments alike, so of the segments that two similar sets
+  share, neither skips the rarest, and they meet there.
 * Links matter only between documents that aren't connected yet: each group of candidates is
   first compared with one of its members, and with others in later rounds.  What is then
   still apart is compared pair by pair, so no link that would join two components is missed.
@@ -105,15 +106,30 @@ def allocate(band: int) -> tuple[int, bool]:
     return (1, need > 1) if need <= 2 else (need + 4 + need // 3, False)
 
 
-def _may_skip(size: int) -> int:
-    """How many of its shared keys a set can do without and still find all similar ones."""
-    segments, deletions = allocate(_band(size))
-    return segments + deletions - _most_apart(size) - 1 if segments > 1 else 0
+def _bands(size: int) -> range:
+    """A set's own band, and that of larger similar sets where it is another."""
+    return range(_band(size), _band(size * 100 // SIMILAR) + 1)
+
+
+def may_skip(size: int, band: int) -> int:
+    """How many of its most shared keys in ``band`` a set can do without and still meet all similar ones."""
+    segments, _ = allocate(band)
+    largest = min(int(_band_limits()[band]), size * 100 // SIMILAR)
+    return segments - _most_apart(largest) - 1 if segments > 1 else 0
+
+
+@cache
+def _key_counts(size: int) -> tuple[int, int, int]:
+    """Keys that a set may skip in its own band and in the next, and all its keys."""
+    if not size:
+        return 0, 0, 0
+    bands = _bands(size)
+    return may_skip(size, bands[0]), may_skip(size, bands[-1]), sum(n + size * lacking for n, lacking in map(allocate, bands))
 
 
 def index_keys(ids: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The index keys of non-empty ``sets``, and whose they are: ``~id`` in bands of larger sets."""
-    members = [(k, band) for k, s in enumerate(sets) for band in range(_band(len(s)), _band(len(s) * 100 // SIMILAR) + 1)]
+    members = [(k, band) for k, s in enumerate(sets) for band in _bands(len(s))]
     if not members:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     which, bands = np.array(members).T
@@ -185,22 +201,25 @@ def _groups(bucket: pa.Table) -> pa.Table:
     ends = np.r_[starts[1:], len(keys)]
     several = ends - starts > 1
     found: dict[bytes, int] = {}
+    # Lists of members stay bytes until the end, as Python's numbers would take five times the memory.
     for a, b in zip(starts[several].tolist(), ends[several].tolist(), strict=True):
         if whose[b - 1] >= 0:  # else nobody searches here
             group = whose[a:b].tobytes()
             found[group] = found.get(group, 0) + 1
-    members = [np.frombuffer(g, "<i8").tolist() for g in found]
+    offsets = np.cumsum([0, *(len(g) // 8 for g in found)])
+    members = pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<i8")).cast(pa.list_(pa.int64()))
     return pa.table({"group_id": pa.array([xxhash.xxh3_64_intdigest(g) >> 1 for g in found], pa.int64()),
-                     "n_keys": pa.array(found.values(), pa.int64()), "members": pa.array(members, pa.list_(pa.int64()))})
+                     "n_keys": pa.array(found.values(), pa.int64()), "members": members})
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (p for batch in batches for p in slices(batch)):
         sets = shingle_sets(part["text"].to_pylist())
+        own, above, keys = np.array([_key_counts(len(s)) for s in sets], np.int64).T
         yield pa.RecordBatch.from_arrays(
-            [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([_may_skip(len(s)) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())],
-            ["doc_id", "n_shingles", "may_skip", "digest"])
+            [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(own), pa.array(above), pa.array(keys),
+             pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())],
+            ["doc_id", "n_shingles", "skip_own", "skip_above", "all_keys", "digest"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,12 +245,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own included.
     """
     docs = docs.select("doc_id", "text")
-    sized = checkpoint(docs.mapInArrow(_sizes, "doc_id long, n_shingles long, may_skip long, digest binary"))
+    sized = checkpoint(docs.mapInArrow(_sizes, "doc_id long, n_shingles long, skip_own long, skip_above long, all_keys long, digest binary"))
     firsts = sized.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     known = checkpoint(sized.join(firsts, "digest", "left").select(
-        "doc_id", "n_shingles", "may_skip", F.coalesce("first", "doc_id").alias("first")))
-    n_keys = (known.agg(F.sum("n_shingles")).first()[0] or 0) * 0.5
-    buckets = 1 + int(n_keys / _KEYS_PER_BUCKET)
+        "doc_id", "n_shingles", "skip_own", "skip_above", F.coalesce("first", "doc_id").alias("first")))
+    buckets = 1 + (sized.agg(F.sum("all_keys")).first()[0] or 0) // _KEYS_PER_BUCKET
     groups = (
         docs.mapInArrow(_bucket_keys(buckets), "bucket long, keys binary, ids binary")
         .groupBy("bucket").applyInArrow(_groups, "group_id long, n_keys long, members array<long>")
@@ -241,8 +259,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "group_id", "n_keys", "n_members", F.when(member < 0, F.bitwise_not(member)).otherwise(member).alias("doc_id"), (member >= 0).alias("own"))
     most_shared = Window.partitionBy("doc_id", "own").orderBy(F.desc("n_members"), "group_id", "n_keys").rowsBetween(Window.unboundedPreceding, 0)
     held = checkpoint(
-        shared.join(known, "doc_id").withColumn("searches", F.col("own") & (F.sum("n_keys").over(most_shared) > F.col("may_skip")))
-        .groupBy("group_id", F.col("first").alias("id")).agg(F.max("searches").alias("searches"), F.first("n_shingles").alias("size"))
+        shared.join(known, "doc_id").withColumn("rank", F.sum("n_keys").over(most_shared))
+        .where(F.col("rank") > F.when(F.col("own"), F.col("skip_own")).otherwise(F.col("skip_above")))
+        .groupBy("group_id", F.col("first").alias("id")).agg(F.max("own").alias("searches"), F.first("n_shingles").alias("size"))
     )
     searched = held.groupBy("group_id").agg(F.max("searches").alias("any"), F.count("*").alias("n")).where("any and n > 1")
     held = checkpoint(held.join(searched.select("group_id"), "group_id"))

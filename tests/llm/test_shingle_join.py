@@ -75,8 +75,8 @@ def test_every_similar_pair_shares_a_key():
                 continue
             keys, whose = join.index_keys(np.array([1, 2]), [a, b])
             mine, its = ({*keys[(whose == i) | (whose == ~i)].tolist()} for i in (1, 2))
-            larger = 1 if len(a) >= len(b) else 2
-            assert len(mine & its & {*keys[whose == larger].tolist()}) > join._may_skip(max(len(a), len(b)))
+            larger, band = (1 if len(a) >= len(b) else 2), join._band(max(len(a), len(b)))
+            assert len(mine & its & {*keys[whose == larger].tolist()}) > max(join.may_skip(len(s), band) for s in (a, b))
 
 
 def test_keeps_one_of_each_group_and_takes_no_rows(docs):
