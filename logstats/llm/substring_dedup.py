@@ -33,7 +33,7 @@ _BYTES_AT_ONCE = 1 << 20
 _ENTRIES_PER_BUCKET = 400_000
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(1).integers(0, 2**63, 256, np.uint64)
-_RUN = np.dtype([("anchor", "<u8"), ("digest", "<u8"), ("doc_id", "<i8"), ("start", "<u4"), ("n", "<u4")])
+_RUN = np.dtype([("anchor", "<u8"), ("digest", "<u8"), ("doc_id", "<i8"), ("start", "<u4"), ("n", "<u2"), ("again", "<u2")])
 
 
 def _power(n: int) -> np.uint64:
@@ -66,7 +66,7 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _runs(doc_ids: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """Stretches of up to 200 windows with the same anchor."""
+    """Stretches of up to 200 windows with the same anchor; ``again`` if one of them holds a window twice."""
     data, begins = _joined(texts)
     if len(data) < WINDOW:
         return np.zeros(0, _RUN)
@@ -83,6 +83,13 @@ def _runs(doc_ids: np.ndarray, texts: list[bytes]) -> np.ndarray:
     runs = np.zeros(len(first), _RUN)
     runs["anchor"], runs["n"] = anchor[at[first]], last - first + 1
     runs["digest"] = _mix(_mix(whole[at[first]]) + whole[at[last]] + runs["n"].astype(np.uint64))
+    # Short periods repeat a window within its run.
+    run = np.repeat(np.arange(len(first)), runs["n"])
+    own = whole[at] + _mix(run.astype(np.uint64) + np.uint64(1))
+    ordered = np.sort(own)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if len(twice):
+        runs["again"][run[np.isin(own, twice)]] = 1
     runs["doc_id"], runs["start"] = doc_ids[doc[at[first]]], at[first] - begins[doc[at[first]]]
     return runs
 
@@ -165,7 +172,8 @@ def _repeated(bucket: pa.Table) -> pa.Table:
     whole = np.bincount(kind)[kind] > 1
     group = np.cumsum(new_anchor) - 1
     several = np.bincount(group, new_digest)[group] > 1
-    compare = several & new_digest  # one of each kind is enough to find the others' parts
+    # One of each kind is enough to find the others' parts.
+    compare = (several | ((runs["again"] > 0) & ~whole)) & new_digest
     out = whole | compare
     runs = runs[out]
     return pa.table({"doc_id": runs["doc_id"], "start": runs["start"].astype("<i8"), "n": runs["n"].astype("<i8"), "anchor": runs["anchor"].view("<i8"),

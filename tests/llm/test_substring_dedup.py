@@ -41,6 +41,11 @@ def test_same_as_looking_up_every_window(docs, monkeypatch):
     assert result(dedup.without_repeated_passages(docs(rows).repartition(5))) == brute_force(rows)
 
 
+def test_repeats_within_one_text(docs):
+    for text in ("a" * 300, "a" * 201, "a" * 200, "word " * 50, "A whole sentence that comes back to back. " * 7 + "The end"):
+        assert result(dedup.without_repeated_passages(docs([(1, text)]))) == brute_force([(1, text)])
+
+
 def test_levels_hold_all_entries_in_order():
     draw = np.random.default_rng(2)
     batches = [np.zeros(n, dedup._RUN) for n in (5, 1, 0, 7, 30, 2)]
