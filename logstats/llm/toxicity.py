@@ -38,8 +38,11 @@ _SYMBOLS = 28  # a break, a to z, any other letter
 _LITERAL = -7.0
 _CACHED_WORDS = 400_000
 _LETTERS_APART = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
-_STRETCHED = re.compile(r"([^\W\d_])\1\1")
+_DOUBLED = re.compile(r"([^\W\d_])\1")
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„’…¡¿"
+_SIGNS = {c for c in LOOK_ALIKES if c in _EDGES}
+#: What ends a word without being part of it, as a rule.
+_ENDS = "".join(c for c in _EDGES if c not in _SIGNS or c == "!")
 
 
 def _symbol(char: str) -> int:
@@ -121,11 +124,14 @@ class Reader:
     def plain(self, piece: str) -> tuple[str, ...]:
         """The words that a piece of lower-case text stands for, as written and restored."""
         core = piece.strip(_EDGES)
-        if core.isalpha() and not _STRETCHED.search(core):
+        as_written = core.isalpha() and not _DOUBLED.search(core)
+        if as_written and _SIGNS.isdisjoint(piece):
             return (core,)
-        if not any(c.isalpha() for c in piece):
+        if not any(c.isalpha() or c in LOOK_ALIKES for c in piece):
             return ()
-        return tuple(dict.fromkeys([core, *(r for s in {piece, core} for r in restore(s, self.model).split())]))
+        spellings = dict.fromkeys([piece, piece.rstrip(_ENDS), *([] if as_written else [core])])
+        words = [core, *(r for s in spellings for r in restore(s, self.model).split())]
+        return tuple(dict.fromkeys(w for w in words if any(c.isalpha() for c in w)))
 
     def pieces(self, text: str) -> set[str]:
         text = text.lower()

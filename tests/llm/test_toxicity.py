@@ -39,6 +39,19 @@ def test_disguises_are_read(model, written, meant):
     assert meant in toxicity.Reader(model).read(f"so {written} it")
 
 
+# Made up for the test, like the words above.
+@pytest.mark.parametrize(("written", "meant"), [
+    ("$notwort", "snotwort"), ("$notwort!", "snotwort"), ("snotwor+", "snotwort"), ("bl@therskite", "blatherskite"),
+    ("gruumblee", "grumble"), ("snottwort", "snotwort"), ("73", "te"), ("+0", "to"),
+])
+def test_disguises_at_the_edges_and_without_letters_are_read(model, written, meant):
+    assert meant in toxicity.Reader(model).read(f"so {written} it")
+
+
+def test_plain_words_and_marks_stay(model):
+    assert toxicity.Reader(model).read("Kalo, (mi) -- ... #") == {"kalo", "mi"}
+
+
 def test_texts_kept_out_are_told_apart(spark, docs):
     rows = corpus()
     odd = [(1000, None), (1001, ""), (1002, "a " * 100_000), (1003, "$$$ 111 !!!")]
