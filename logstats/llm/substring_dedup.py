@@ -5,10 +5,10 @@ same document or another.  Strings are judged on the input, so all copies go.
 
 Indexing every suffix would cost many times the text.  Instead each 200-byte window is known
 by the smallest hash of the 32-byte strings in it: equal windows have equal anchors, and
-neighbours share theirs, so one entry stands for some 80 suffixes.  Entries are kept as a
-logarithmic family of sorted arrays: a new batch is sorted and merged with the arrays of like
-size before it, and entries that meet are repeats.  Most repeats agree in their whole stretch
-of windows; where only a part agrees, at the ends of passages, windows are compared one by one.
+neighbours share theirs, so one entry stands for some 80 windows.  Most repeats agree in their
+whole stretch of windows; where only a part agrees, at the ends of passages, windows are compared
+one by one.  Entries and windows are counted with partial sums and joined back to their places,
+so a passage that very many documents share is not gathered in one task.
 
 Texts are UTF-8; a null text counts as empty, and texts under 200 bytes lose nothing.  Windows
 are compared by 64-bit hashes.  ``doc_id`` must be unique.  An empty table gives an empty result.
@@ -30,7 +30,6 @@ from logstats.session import checkpoint, input_table
 WINDOW = 200
 _ANCHOR = 32
 _BYTES_AT_ONCE = 1 << 20
-_ENTRIES_PER_BUCKET = 400_000
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(1).integers(0, 2**63, 256, np.uint64)
 _RUN = np.dtype([("anchor", "<u8"), ("digest", "<u8"), ("doc_id", "<i8"), ("start", "<u4"), ("n", "<u2"), ("again", "<u2")])
@@ -121,108 +120,50 @@ def _unpacked(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tup
             yield batch.slice(batch.num_rows - len(texts)), texts
 
 
-def _by_bucket(buckets: int, anchors: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-    """Each bucket with its entries' columns as bytes."""
-    bucket = (_mix(anchors) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    found, starts = np.unique(bucket[order], return_index=True)
-    for b, part in zip(found.tolist(), np.split(order, starts[1:]) if len(found) else [], strict=True):
-        yield b, *(c[part].tobytes() for c in columns)
-
-
-def _index(buckets: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
-
-        def out() -> Iterator[pa.RecordBatch]:
-            runs = np.concatenate(waiting)
-            rows = [*zip(*_by_bucket(buckets, runs["anchor"], runs), strict=True)]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.binary())], ["bucket", "runs"])
-            waiting.clear()
-
-        for part in (p for batch in batches for p in slices(batch, _BYTES_AT_ONCE)):
-            waiting.append(_runs(part["doc_id"].to_numpy(), _texts(part)))
-            if sum(map(len, waiting)) > 500_000:
-                yield from out()
-        if waiting:
-            yield from out()
-
-    return run
-
-
-def merged(batches: list[np.ndarray]) -> np.ndarray:
-    """All entries in order, by way of sorted arrays that merge whenever a later one is as large."""
-    levels: list[np.ndarray] = []
-    for batch in [*batches, None]:
-        level = np.sort(batch, order=["anchor", "digest"]) if batch is not None else np.zeros(0, _RUN)
-        while levels and (batch is None or len(levels[-1]) <= len(level)):
-            both = np.concatenate([levels.pop(), level])
-            level = both[np.lexsort((both["digest"], both["anchor"]))]
-        levels.append(level)
-    return levels[0]
-
-
-def _repeated(bucket: pa.Table) -> pa.Table:
-    """Runs that occur again as a whole, and runs that may do so in part."""
-    runs = merged([np.frombuffer(b, _RUN) for b in bucket["runs"].to_pylist()])
-    new_anchor = np.r_[True, runs["anchor"][1:] != runs["anchor"][:-1]]
-    new_digest = new_anchor | np.r_[True, runs["digest"][1:] != runs["digest"][:-1]]
-    kind = np.cumsum(new_digest) - 1
-    whole = np.bincount(kind)[kind] > 1
-    group = np.cumsum(new_anchor) - 1
-    several = np.bincount(group, new_digest)[group] > 1
-    # One of each kind is enough to find the others' parts.
-    compare = (several | ((runs["again"] > 0) & ~whole)) & new_digest
-    out = whole | compare
-    runs = runs[out]
-    return pa.table({"doc_id": runs["doc_id"], "start": runs["start"].astype("<i8"), "n": runs["n"].astype("<i8"), "anchor": runs["anchor"].view("<i8"),
-                     "whole": whole[out], "compare": compare[out]})
+def _spans(start: np.ndarray, n: np.ndarray, again: np.ndarray | int = 0) -> np.ndarray:
+    """Start, number of windows (up to 200) and flag of runs, each in one number."""
+    return start.astype(np.int64) << 9 | n.astype(np.int64) << 1 | again
 
 
-def _details(buckets: int):
-    """The hashes of all windows of the runs to compare."""
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (p for batch in batches for p in slices(batch, _BYTES_AT_ONCE)):
+        runs = _runs(part["doc_id"].to_numpy(), _texts(part))
+        yield pa.RecordBatch.from_pydict({
+            "anchor": runs["anchor"].view("<i8"), "digest": runs["digest"].view("<i8"), "doc_id": runs["doc_id"],
+            "span": _spans(runs["start"], runs["n"], runs["again"])})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in _unpacked(batches, _BYTES_AT_ONCE):
-            data, begins = _joined(texts)
-            runs = [(i, begins[k], r["start"], r["n"], r["anchor"])
-                    for k, (i, found) in enumerate(zip(part["doc_id"].to_pylist(), part["runs"].to_pylist(), strict=True)) for r in found]
-            doc_id, begin, start, n, anchor = np.array(runs, np.int64).T
-            hashes, _ = _windows(data)
-            within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            place = np.repeat(start, n) + within
-            rows = _by_bucket(buckets, np.repeat(anchor, n).view("<u8"), hashes[np.repeat(begin, n) + place], np.repeat(doc_id, n), place.astype("<i4"))
-            names = ["bucket", "hashes", "doc_ids", "places"]
-            yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows, strict=True)), strict=True)))
-
-    return run
-
-
-def _equal_windows(bucket: pa.Table) -> pa.Table:
-    """Stretches of windows that occur again."""
-    h, doc, place = (np.concatenate([np.frombuffer(b, t) for b in bucket[c].to_pylist()])
-                     for c, t in (("hashes", "<u8"), ("doc_ids", "<i8"), ("places", "<i4")))
-    order = np.argsort(h)
-    same = h[order[1:]] == h[order[:-1]]
-    again = order[np.r_[same, False] | np.r_[False, same]]
-    doc, place = doc[again], place[again].astype(np.int64)
-    order = np.lexsort((place, doc))
-    doc, place = doc[order], place[order]
-    first = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1)][: len(doc)])
-    return pa.table({"doc_id": doc[first], "start": place[first], "n": np.diff(np.r_[first, len(doc)])})
+
+def _details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of all windows of the runs to compare."""
+    for part, texts in _unpacked(batches, _BYTES_AT_ONCE):
+        data, begins = _joined(texts)
+        hashes, _ = _windows(data)
+        found = part["runs"].to_pylist()
+        sizes = [*map(len, found)]
+        span = np.concatenate([np.array(f, np.int64) for f in found])
+        start, n = span >> 9, span >> 1 & 255
+        place = np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        yield pa.RecordBatch.from_pydict({
+            "window": hashes[np.repeat(np.repeat(begins[:-1], sizes), n) + place].view("<i8"),
+            "doc_id": np.repeat(np.repeat(part["doc_id"].to_numpy(), sizes), n), "span": _spans(place, np.ones_like(place))})
+
+
+def _merged(found: list[int] | None) -> list[list[int]]:
+    """The byte ranges that runs of windows cover, in order."""
+    if not found:
+        return []
+    span = np.sort(np.array(found, np.int64))
+    start = span >> 9
+    end = np.maximum.accumulate(start + (span >> 1 & 255) - 1 + WINDOW)
+    first = np.flatnonzero(np.r_[True, start[1:] > end[:-1]])
+    return np.stack([start[first], end[np.r_[first[1:], len(end)] - 1]], 1).tolist()
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, texts in _unpacked(batches, 4 * _BYTES_AT_ONCE):
         rows = []
         for text, found in zip(texts, part["found"].to_pylist(), strict=True):
-            spans: list[list[int]] = []
-            for start, end in sorted((r["start"], r["start"] + r["n"] - 1 + WINDOW) for r in found or ()):
-                if spans and start <= spans[-1][1]:
-                    spans[-1][1] = max(end, spans[-1][1])
-                else:
-                    spans.append([start, end])
+            spans = _merged(found)
             edges = [0, *(x for s in spans for x in s), len(text)]
             rows.append((len(text), spans, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))))
         n, spans, kept = zip(*rows, strict=True)
@@ -237,19 +178,22 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     texts = docs.mapInArrow(_packed, "doc_id long, packed binary")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + int(size / 80 / _ENTRIES_PER_BUCKET)
-    runs = checkpoint(
-        docs.mapInArrow(_index(buckets), "bucket long, runs binary").groupBy("bucket")
-        .applyInArrow(_repeated, "doc_id long, start long, n long, anchor long, whole boolean, compare boolean")
-    )
-    unsure = runs.where("compare").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("runs"))
-    parts = (
-        texts.join(unsure, "doc_id").mapInArrow(_details(buckets), "bucket long, hashes binary, doc_ids binary, places binary")
-        .groupBy("bucket").applyInArrow(_equal_windows, "doc_id long, start long, n long")
-    )
-    found = checkpoint(runs.where("whole").select("doc_id", "start", "n").union(parts))
-    by_doc = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("found"))
+    runs = docs.mapInArrow(_entries, "anchor long, digest long, doc_id long, span long")
+    again = F.col("span").bitwiseAND(1)
+    anchors = runs.groupBy("anchor").agg(
+        F.count("*").alias("n"), F.max(again).alias("again"), (F.min("digest") != F.max("digest")).alias("several")
+    ).where("n > 1 or again = 1").select("anchor", "several")
+    shared = checkpoint(runs.join(anchors, "anchor"))
+    kinds = shared.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
+    whole = F.col("copies") > 1
+    # One of each kind is enough to find the others' parts.
+    compare = (F.col("several") | ((again == 1) & ~whole)) & (F.col("doc_id") == F.col("first"))
+    judged = checkpoint(shared.join(kinds, ["anchor", "digest"]).select("doc_id", "span", whole.alias("whole"), compare.alias("compare")).where("whole or compare"))
+    unsure = judged.where("compare").groupBy("doc_id").agg(F.collect_list("span").alias("runs"))
+    windows = texts.join(unsure, "doc_id").mapInArrow(_details, "window long, doc_id long, span long")
+    repeated = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    parts = windows.join(repeated, "window").select("doc_id", "span")
+    by_doc = judged.where("whole").select("doc_id", "span").union(parts).groupBy("doc_id").agg(F.collect_list("span").alias("found"))
     return texts.join(by_doc, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
 
 

@@ -46,12 +46,22 @@ def test_repeats_within_one_text(docs):
         assert result(dedup.without_repeated_passages(docs([(1, text)]))) == brute_force([(1, text)])
 
 
-def test_levels_hold_all_entries_in_order():
-    draw = np.random.default_rng(2)
-    batches = [np.zeros(n, dedup._RUN) for n in (5, 1, 0, 7, 30, 2)]
-    for b in batches:
-        b["anchor"] = draw.integers(0, 9, len(b))
-    assert dedup.merged(batches)["anchor"].tolist() == sorted(np.concatenate(batches)["anchor"].tolist())
+def test_a_frequent_passage_is_not_gathered_in_one_task(docs, monkeypatch):
+    plans, keep = [], dedup.checkpoint
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().toString())
+        return keep(df)
+
+    monkeypatch.setattr(dedup, "checkpoint", noted)
+    draw = random.Random(7)
+    text = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    passage = text(700)
+    rows = [(i, text(90) + passage[i % 40 :] + text(90)) for i in range(200)]
+    found = dedup.without_repeated_passages(docs(rows))
+    assert result(found) == brute_force(rows)
+    plans.append(found._jdf.queryExecution().toString())
+    assert not any("FlatMapGroups" in plan for plan in plans)
 
 
 def test_nothing_to_remove(docs):
