@@ -67,7 +67,7 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
-def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
+def as_matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     """Integer vectors as rows of a matrix, filled up with zeros, cut at ``width``."""
     lengths = vectors.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
     row = np.repeat(np.arange(len(lengths)), lengths)
@@ -99,7 +99,7 @@ def on_curve(rows: DataFrame) -> DataFrame:
         for batch in batches:
             keys = np.zeros(batch.num_rows, np.int64)
             if len(at):
-                values = _matrix(batch["weights"], int(at.max()) + 1)[:, at].clip(low, high)
+                values = as_matrix(batch["weights"], int(at.max()) + 1)[:, at].clip(low, high)
                 share = (values - low) / np.maximum(1.0, high.astype(float) - low)
                 keys = hilbert_keys((share * ((1 << _CURVE_BITS) - 1)).astype(np.int64), _CURVE_BITS)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys)], [*batch.schema.names, "place"])
@@ -116,7 +116,7 @@ def _cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for begin, end in zip([0, *ends[:-1]], ends, strict=True):
             for at in range(begin, end, _ROWS_PER_BLOCK):
                 rows = batch.slice(at, min(_ROWS_PER_BLOCK, end - at))
-                weights = _matrix(rows["weights"])
+                weights = as_matrix(rows["weights"])
                 values = (block, parts[at], rows["id"].to_numpy(), rows["label"].to_numpy(), np.int32(weights.shape[1]),
                           weights.ravel(), weights.min(axis=0), weights.max(axis=0))
                 yield pa.RecordBatch.from_arrays([pa.array([v]) for v in values], [f.split()[0] for f in _BLOCK.split(", ")])
@@ -145,7 +145,7 @@ def _choose_blocks(k: int, same_label: bool):
             for row in range(batch.num_rows):
                 asking, asks = _anchors(batch, row)
                 zones = dict(zip(("block", "part", "n", "low", "high"), batch["maps"][row].values.flatten(), strict=True))
-                bounds = score_bounds(asking["weights"], _matrix(zones["low"]), _matrix(zones["high"]))
+                bounds = score_bounds(asking["weights"], as_matrix(zones["low"]), as_matrix(zones["high"]))
                 low, high = (b[asks["at"]] for b in bounds)
                 usable = (asking["labels"][asks["at"], None] == zones["part"].to_numpy()) == same_label
                 least, most = asks["least"][:, None], asks["most"][:, None]
