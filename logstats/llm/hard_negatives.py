@@ -30,6 +30,8 @@ from logstats.session import checkpoint, run_folder
 
 _ROWS_PER_BLOCK = 1024
 _ZONES_AT_ONCE = 1024
+_BLOCKS_PER_SLICE = 8
+_MOST_TASKS = 20_000
 _CURVE_DIMENSIONS = 8
 _CURVE_BITS = 7
 _BLOCKS_PER_TASK = 1 << 32
@@ -171,27 +173,34 @@ def _search(k: int, same_label: bool):
     """For pairs of a block of anchors and a block of candidates: each window's best ``k`` rows."""
     names = [f.split()[0] for f in _FOUND.split(", ")]
 
+    def best(found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        """Only the ``k`` best for each window."""
+        order = np.lexsort((found["id"], -found["score"], found["ask"], found["at"], found["block"]))
+        found = {c: v[order] for c, v in found.items()}
+        first = np.ones(len(order), bool)
+        first[1:] = np.any([np.diff(found[c]) != 0 for c in ("block", "at", "ask")], axis=0)
+        begins = np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))
+        return {c: v[np.arange(len(order)) - begins < k] for c, v in found.items()}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = {c: [] for c in names}
             for row in range(batch.num_rows):
                 asking, asks = _anchors(batch, row)
                 ids = batch["found_ids"][row].values.to_numpy()
-                order = np.argsort(ids, kind="stable")
-                ids = ids[order]
-                weights = batch["found_weights"][row].values.to_numpy().reshape(len(ids), -1)[order]
-                scores = _product(asking["weights"], weights)
+                scores = _product(asking["weights"], batch["found_weights"][row].values.to_numpy().reshape(len(ids), -1))
                 scores[asking["ids"][:, None] == ids] = _ENDS.min
                 scores[(asking["labels"] == batch["part"][row].as_py()) != same_label] = _ENDS.min
                 scores = scores[asks["at"]]
                 scores[(scores < asks["least"][:, None]) | (scores > asks["most"][:, None])] = _ENDS.min
                 kth = max(0, len(ids) - k)
                 ask, at = np.nonzero((scores >= np.partition(scores, kth, axis=1)[:, kth, None]) & (scores != _ENDS.min))
-                order = np.lexsort((at, -scores[ask, at], ask))  # candidates stand in order of their ids
-                order = order[np.arange(len(ask)) - np.searchsorted(ask, ask) < k]
-                ask, at = ask[order], at[order]
                 block = np.full(len(ask), batch["block"][row].as_py(), np.int64)
-                kept = [asks[c][ask] for c in names[1:-2]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (block, *kept, ids[at], scores[ask, at])], names)
+                values = (block, *(asks[c][ask] for c in names[1:-2]), ids[at], scores[ask, at])
+                for c, v in best(dict(zip(names, values, strict=True))).items():  # drops ties beyond k
+                    found[c].append(v)
+            if batch.num_rows:
+                yield pa.RecordBatch.from_pydict(best({c: np.concatenate(v) for c, v in found.items()}))
 
     return run
 
@@ -203,14 +212,21 @@ def best_in_windows(anchors: DataFrame, asks: DataFrame, blocks: DataFrame, k: i
     Of ``blocks``, those with the anchor's label are searched, or all others.
     """
     asking = checkpoint(anchors.join(asks, "block").select("block", "ids", "labels", "width", "weights", "asks"))
-    lists = max(1, -(-blocks.count() // _ZONES_AT_ONCE))
+    n_blocks = blocks.count()
+    lists = max(1, -(-n_blocks // _ZONES_AT_ONCE))
     zones = blocks.groupBy(F.pmod(F.xxhash64("block"), F.lit(lists)).alias("list")).agg(
         F.collect_list(F.struct("block", "part", F.size("ids").alias("n"), "low", "high")).alias("maps"))
     paired = asking.withColumn("list", F.explode(F.sequence(F.lit(0), F.lit(lists - 1)))).join(zones, "list").drop("list")
     pairs = paired.mapInArrow(_choose_blocks(k, same_label), "block long, found_block long")
     candidates = blocks.select(
         F.col("block").alias("found_block"), "part", F.col("ids").alias("found_ids"), F.col("weights").alias("found_weights"))
-    found = pairs.join(candidates, "found_block").join(asking, "block").mapInArrow(_search(k, same_label), _FOUND)
+    # Anchors meet the blocks they need in slices, so that even one block of anchors keeps many tasks busy.
+    slices = max(1, n_blocks // _BLOCKS_PER_SLICE)
+    tasks = min(slices * asking.count(), _MOST_TASKS) or 1
+    needed = pairs.join(candidates, "found_block").withColumn("slice", F.pmod(F.xxhash64("found_block"), F.lit(slices)).cast("int"))
+    copied = asking.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    met = needed.repartition(tasks, "block", "slice").join(copied.repartition(tasks, "block", "slice").hint("merge"), ["block", "slice"])
+    found = met.drop("slice").mapInArrow(_search(k, same_label), _FOUND)
     order = Window.partitionBy("anchor_id", "ask").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

@@ -43,6 +43,7 @@ def brute_force(rows, anchors, positives, negatives):
 def test_same_as_brute_force(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "_ROWS_PER_BLOCK", 16)
     monkeypatch.setattr(hard_negatives, "_ZONES_AT_ONCE", 8)
+    monkeypatch.setattr(hard_negatives, "_BLOCKS_PER_SLICE", 4)
     draw = random.Random(4)
     # Clusters that the zone maps can tell apart, a large group of equal vectors, and short ones.
     rows = [(i, draw.randrange(4), [draw.randint(-9, 9) + 40 * (i % 3 == d) for d in range(5)]) for i in range(400)]
