@@ -105,6 +105,16 @@ def log_time_readable(text: Column) -> Column:
     return F.try_to_timestamp(bracket_text(text), F.lit(LOG_TIME_PATTERN)).isNotNull()
 
 
+def bracketed_time_seconds(line: Column, zone: str = SITE_ZONE) -> Column:
+    """:func:`log_time_seconds` of the text between a line's first ``[`` and the next ``]``."""
+    return log_time_seconds(F.regexp_extract(line, r"\[[^\]]*\]", 0), zone)
+
+
+def request_target(request: Column) -> Column:
+    """The second word of a request such as ``GET /video/12 HTTP/1.1``, or ``''``."""
+    return F.regexp_extract(request, r"^ *[^ ]+ +([^ ]+)", 1)
+
+
 def normalize_log_time(text: Column, zone: str = SITE_ZONE) -> Column:
     """A bracketed log time shown as ``yyyy-MM-dd HH:mm:ss`` in ``zone``.
 

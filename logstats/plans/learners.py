@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logstats.operators.graph import connected_components
 from logstats.schemas import Learner, schema_of
 from logstats.session import input_table
 from logstats.sources.files import read_lines, split_delimited
@@ -87,6 +88,35 @@ def learners_first_rows(spark: SparkSession, data_dir: str, n: int = FIRST_ROWS)
     return learners(spark, data_dir).orderBy("id", "name", "phone", "email").limit(n)
 
 
+def account_groups(records: DataFrame) -> DataFrame:
+    """Accounts that belong to one person: ``(id, person_id, accounts)`` for every distinct id.
+
+    Accounts are linked by a shared email (ignoring case and outer spaces) or
+    phone (digits only), and a chain of links joins them, too.  Each account is linked to
+    the smallest id that has the value, so a value that many share gives one link each,
+    not one for each pair.  ``person_id`` is the smallest id of the group.
+    """
+    email = F.lower(F.trim("email"))
+    phone = F.regexp_replace("phone", "[^0-9]", "")
+    contact = F.explode(F.array(
+        F.struct(F.lit("email").alias("kind"), F.when(email != "null", email).alias("value")),
+        F.struct(F.lit("phone").alias("kind"), phone.alias("value")),
+    ))
+    shared = records.select("id", contact.alias("contact")).where("contact.value != ''").distinct()
+    first = shared.groupBy("contact").agg(F.min("id").alias("first"))
+    links = shared.join(first, "contact").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    people = connected_components(links)
+    grouped = records.select("id").distinct().join(people, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("person_id"))
+    sizes = grouped.groupBy("person_id").agg(F.count(F.lit(1)).alias("accounts"))
+    return grouped.join(sizes, "person_id").select("id", "person_id", "accounts")
+
+
+def learner_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learners who hold several accounts, found through shared emails and phone numbers."""
+    return account_groups(learners(spark, data_dir))
+
+
 # Reference SQL (DuckDB): learner records split and typed independently.
 LEARNER_RECORDS_SQL = """
 WITH s AS (SELECT string_split(line, '|') AS f FROM learner_lines)

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "access_log", "access_tsv", "access_facts", "ip_ranges", "departments", "learner_lines",
-    "payment_lines", "profile_lines", "staff", "crawler_labels",
+    "payment_lines", "profile_lines", "staff", "crawler_labels", "edge_log",
 ]
 
 
