@@ -32,7 +32,7 @@ from logstats.functions.logline import (
 from logstats.operators.region import lookup_region, require_valid_ranges
 from logstats.schemas import FACT_COLUMNS, FACT_SCHEMA, FORMATTED_COLUMNS
 from logstats.session import input_table, run_folder
-from logstats.sources.files import read_fact_table, write_tab_separated
+from logstats.sources.files import read_fact_table
 
 # Marks the fallback time given to lines whose time cannot be read.
 UNREADABLE_TIME = "1970-01-01 08:00:00"
@@ -151,20 +151,29 @@ def ingest_lines(raw: DataFrame, ranges: DataFrame, line_col: str = "line",
 # ---------------------------------------------------------------- jobs
 
 
-def run_format(lines: DataFrame, out_path: str, rejects_path: str, line_col: str = "line",
-               zone: str = SITE_ZONE) -> DataFrame:
-    """Write the formatted lines as tab-separated text and the short lines aside.
+FORMATTED_OUTCOME = "formatted"
 
-    Returns the formatted rows as a DataFrame (``time, url, traffic, ip``).
+
+def run_format(lines: DataFrame, path: str, line_col: str = "line", zone: str = SITE_ZONE) -> tuple[str, str]:
+    """Write formatted lines as tab-separated text, and the short ones beside them, in one pass.
+
+    Returns both folders of text below ``path``.  A line that was set aside is a JSON object with its input columns and
+    ``reason``.
     """
     fmt = format_lines(lines, line_col, zone)
-    good = accepted_rows(fmt).select(*FORMATTED_COLUMNS)
-    write_tab_separated(good, out_path, FORMATTED_COLUMNS)
-    keep = [c for c in lines.columns]
-    rejected_rows(fmt).select(
-        *keep, F.col("reject_reason").alias("reason")
-    ).hint("rebalance").write.mode("errorifexists").parquet(rejects_path)
-    return good
+    aside = F.to_json(F.struct(*lines.columns, F.col("reject_reason").alias("reason")))
+    good = F.col("reject_reason").isNull()
+    text = F.when(good, formatted_line(*(F.col(c) for c in FORMATTED_COLUMNS))).otherwise(aside)
+    outcome = F.when(good, F.lit(FORMATTED_OUTCOME)).otherwise(F.lit(REJECTED_OUTCOME))
+    fmt.select(text.alias("value"), outcome.alias("outcome")).write.partitionBy("outcome").text(path)
+    return f"{path}/outcome={FORMATTED_OUTCOME}", f"{path}/outcome={REJECTED_OUTCOME}"
+
+
+def read_formatted(spark: SparkSession, path: str) -> DataFrame:
+    """The lines written by :func:`run_format` as ``time, url, traffic, ip``; a tab can only be part of the URL."""
+    fields = r"(?s)^([^\t]*)\t(.*)\t([^\t]*)\t([^\t]*)\z"
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(*(F.regexp_extract("value", fields, i).alias(c) for i, c in enumerate(FORMATTED_COLUMNS, 1)))
 
 
 FACT_OUTCOME = "fact"
@@ -272,12 +281,11 @@ def read_batched_store(spark: SparkSession, root: str) -> DataFrame:
 def log_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw server lines to the four-field tab-separated form.
 
-    Writes the text folder and the set-aside short lines to a new run folder
-    and returns the formatted rows.
+    Writes the text folder and the set-aside short lines in a new run folder
+    and returns the formatted lines as they were written.
     """
-    raw = input_table(spark, data_dir, "access_log")
-    base = run_folder(spark, "log_format")
-    return run_format(raw, f"{base}/formatted", f"{base}/rejected")
+    formatted, _ = run_format(input_table(spark, data_dir, "access_log"), f"{run_folder(spark, 'log_format')}/lines")
+    return read_formatted(spark, formatted)
 
 
 def log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,6 +467,12 @@ UNKNOWN_REGION_SHARE_SQL = (
        FROM facts GROUP BY day"""
 )
 
+FACTS_WITH_FILE_DAY_SQL = (
+    "WITH fmt AS (" + FORMATTED_LINES_SQL.replace("AS tok FROM", "AS tok, right(log_file, 8) AS file_day FROM").replace("AS ip\n", "AS ip, file_day\n")
+    + "), tsv AS (SELECT concat_ws(chr(9), time, url, traffic, ip) AS line, file_day FROM fmt),"
+    + _CLEAN_RULES_SQL.replace("{source}", "tsv").replace("AS day\n", "AS day, file_day\n") + "SELECT * FROM facts"
+)
+
 INGESTED_FACTS_SQL = (
     "WITH fmt AS (" + FORMATTED_LINES_SQL + "), tsv AS (SELECT concat_ws(chr(9), time, url, traffic, ip) AS line FROM fmt),"
     + _CLEAN_RULES_SQL.replace("{source}", "tsv") + "SELECT * FROM facts"

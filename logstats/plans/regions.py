@@ -1,4 +1,4 @@
-"""Region table queries: validation, compaction and refreshing stored cities."""
+"""Region table queries: validation, compaction and cities looked up again."""
 
 from __future__ import annotations
 
@@ -9,11 +9,9 @@ from logstats.operators.region import (
     lookup_region,
     merge_adjacent_ranges,
     range_findings,
-    require_valid_ranges,
 )
 from logstats.schemas import FACT_COLUMNS
-from logstats.session import input_table, run_folder
-from logstats.sources.files import write_fact_table
+from logstats.session import input_table
 
 
 def ip_ranges_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,19 +39,6 @@ def refresh_cities(facts: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def refresh_fact_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-derive every fact's city from the current region table and rewrite the facts.
-
-    The region table is checked first; the refreshed facts are written
-    partitioned by day into a new store.  Returns the refreshed facts with
-    ``changed``.
-    """
-    ranges = require_valid_ranges(input_table(spark, data_dir, "ip_ranges"))
-    refreshed = refresh_cities(input_table(spark, data_dir, "access_facts"), ranges)
-    write_fact_table(refreshed.select(*FACT_COLUMNS), f"{run_folder(spark, 'refresh_fact_cities')}/facts")
-    return refreshed
-
-
 # Reference SQL (DuckDB).
 RANGE_FINDINGS_SQL = """
 SELECT range_id, 'inverted' AS problem, CAST(NULL AS BIGINT) AS other_range_id FROM ip_ranges WHERE ip_start > ip_end

@@ -61,16 +61,6 @@ def split_delimited(
     return records, skipped
 
 
-def write_tab_separated(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Write ``columns`` joined by tabs as a folder of text files; fails if it exists.
-
-    Nulls are written as empty fields (``concat_ws`` would skip them and shift
-    the later fields).
-    """
-    line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
-    df.select(line.alias("value")).write.mode("errorifexists").text(path)
-
-
 def write_json_lines(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Write JSON Lines; a null value's key is left out; fails if ``path`` exists."""
     out = df.select(*(columns or df.columns))
