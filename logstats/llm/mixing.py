@@ -5,7 +5,8 @@ weight's integral is the source's share of all words; a share never exceeds a gi
 number of passes over its source, and what is cut off goes to the others by weight.
 Within a source, documents stand in a repeatable random order; the words before a
 document, set against the source's demand over time, say when the run needs it, and
-the mix is sorted by that position.
+the mix is sorted by that position.  A source's last pass ends where the next document would
+exceed its target; a few documents from further on fill what is missing then.
 
 Sizes are words.  Null texts have size 0, null sources form a source of their own,
 after all others.  Documents of size 0 are never taken.  An empty table gives an
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logstats.llm.columns import free_name
 from logstats.operators.joins import broadcast_if_small
 from logstats.session import checkpoint, input_table
 
@@ -25,6 +27,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 CURRICULUM = ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5))
 MOST_PASSES = 3
 _ROWS_PER_SLICE = 5_000
+#: Documents of each size class, by powers of two, that may fill what a source misses of its target.
+_FILLERS = 4
 
 
 def word_count(text: Column) -> Column:
@@ -65,6 +69,28 @@ def _position(demand: Column) -> Column:
     return F.when(demand <= 0, 0.0).otherwise(F.least(F.lit(1.0), 2 * area / (F.col("start") + root)))
 
 
+def _fillers(placed: DataFrame) -> DataFrame:
+    """``(doc_id)`` of documents beyond the cut that bring their source closest to its target.
+
+    What is missing is less than the document at the cut.  It is filled from large to small with a few documents of each
+    size class, or by one document that is larger, whichever comes closer.  So each source is settled by a short list.
+    """
+    taken = F.sum(F.when(F.col("in_cut"), F.col("size")).otherwise(0))
+    missing = broadcast_if_small(placed.groupBy(F.col("source").alias("f_source")).agg((F.first("cut") - taken).alias("missing")))
+    beyond = placed.where("not in_cut and size > 0").join(missing, F.col("source").eqNullSafe(F.col("f_source"))).where("missing > 0")
+    fits = F.col("size") <= F.col("missing")
+    order = Window.partitionBy("source", "fits", F.floor(F.log2("size"))).orderBy(F.when(fits, F.col("draw")).otherwise(F.col("size")), "doc_id")
+    few = beyond.withColumn("fits", fits).withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= _FILLERS)
+    lists = few.groupBy("source").agg(
+        F.first("missing").alias("missing"), F.min(F.when(~F.col("fits"), F.struct("size", "doc_id"))).alias("larger"),
+        F.sort_array(F.collect_list(F.when(F.col("fits"), F.struct("size", "doc_id"))), asc=False).alias("documents"))
+    filled = lists.withColumn("filled", F.expr("""
+        aggregate(documents, named_struct('missing', missing, 'ids', cast(array() as array<bigint>)), (so_far, d) ->
+            if(d.size <= so_far.missing, named_struct('missing', so_far.missing - d.size, 'ids', so_far.ids || array(d.doc_id)), so_far))"""))
+    closer = F.coalesce(F.col("larger.size") - F.col("missing") < F.col("filled.missing"), F.lit(False))
+    return filled.select(F.explode(F.when(closer, F.array("larger.doc_id")).otherwise(F.col("filled.ids"))).alias("doc_id"))
+
+
 def plan_mix(docs: DataFrame, seed: int = 0, curriculum: tuple[tuple[float, float], ...] = CURRICULUM,
              most_passes: int = MOST_PASSES) -> DataFrame:
     """How often and when each document is used, from rows ``(doc_id, source, size)``.
@@ -90,7 +116,9 @@ def plan_mix(docs: DataFrame, seed: int = 0, curriculum: tuple[tuple[float, floa
     ).withColumn("before", F.col("slice_start") + F.sum("size").over(in_slice) - F.col("size"))
     passes = F.try_divide("target", "source_size")
     cut = (passes - F.floor(passes)) * F.col("source_size")
-    once_more = (F.col("before") + F.col("size") / 2 <= cut).cast("long")
+    placed = checkpoint(placed.withColumn("cut", cut).withColumn("in_cut", F.col("before") + F.col("size") <= F.col("cut")))
+    placed = placed.join(broadcast_if_small(_fillers(placed)).withColumn("fills", F.lit(True)), "doc_id", "left")
+    once_more = (F.col("in_cut") | F.col("fills").isNotNull()).cast("long")
     uses = F.when(F.col("size") > 0, F.floor(passes) + once_more).otherwise(0)
 
     def position(use: Column) -> Column:
@@ -107,8 +135,9 @@ def plan_mix(docs: DataFrame, seed: int = 0, curriculum: tuple[tuple[float, floa
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` in training order, each document as often as the mix uses it."""
     plan = plan_mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), **options)
-    uses = plan.select("doc_id", F.explode("positions").alias("_position"))
-    return docs.join(uses, "doc_id").orderBy("_position", "doc_id").select(*docs.columns)
+    position = free_name(docs, "position")
+    uses = plan.select("doc_id", F.explode("positions").alias(position))
+    return docs.join(uses, "doc_id").orderBy(position, "doc_id").select(*docs.columns)
 
 
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ of blocks.
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,11 @@ from pyspark.sql import functions as F
 
 from logstats.llm.bpe import codec, encode_texts, read_vocabulary
 from logstats.llm.columns import slices
+from logstats.operators.joins import broadcast_if_small
 from logstats.session import input_table, run_folder
 
+LOG = logging.getLogger("logstats")
+
 END_ID = 2
 #: The dictionary learns from the first ids of this many documents, drawn by the hash of their id.
 SAMPLED_DOCUMENTS = 2_000
@@ -48,13 +52,15 @@ def _ids(data: bytes) -> bytes:
 
 def train_dictionary(docs: DataFrame, vocabulary: str) -> bytes:
     """A compression dictionary for id arrays like those of ``docs``; empty if there are too few to learn from."""
-    drawn = docs.select("doc_id", F.substring("text", 1, 4 * SAMPLED_IDS).alias("text")).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(SAMPLED_DOCUMENTS)
-    rows = encode_texts(drawn, vocabulary).select(F.slice("ids", 1, SAMPLED_IDS).alias("ids")).toArrow()["ids"]
+    # Ids are drawn first, so that no task gathers the texts of all others.
+    drawn = F.broadcast(docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLED_DOCUMENTS).distinct())
+    texts = docs.join(drawn, "doc_id", "left_semi").select(F.substring("text", 1, 4 * SAMPLED_IDS).alias("text"))
+    rows = encode_texts(texts, vocabulary).select(F.slice("ids", 1, SAMPLED_IDS).alias("ids")).toArrow()["ids"]
     samples = [_serialized(np.array(ids + [END_ID])) for ids in rows.to_pylist()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
-    except zstandard.ZstdError:
+    except zstandard.ZstdError as few:
+        LOG.warning("token files are written without a shared dictionary: %s", few)
         return b""
 
 
@@ -96,27 +102,28 @@ def read_token_files(spark: SparkSession, path: str, doc_id: int | None = None)
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))
     part_starts = parts.select("part", (F.sum("in_part").over(Window.orderBy("part")) - F.col("in_part")).alias("part_start"))
     in_part = Window.partitionBy("part").orderBy("block")
-    starts = blocks.select("part", "block", "n_tokens").join(part_starts, "part").select(
+    starts = blocks.select("part", "block", "n_tokens").join(broadcast_if_small(part_starts), "part").select(
         "part", "block", (F.col("part_start") + F.sum("n_tokens").over(in_part) - F.col("n_tokens")).alias("start"))
     if doc_id is not None:
         blocks = blocks.where((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id))
 
+    placed = blocks.join(broadcast_if_small(starts), ["part", "block"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         for row in (r for batch in batches for piece in slices(batch) for r in piece.to_pylist()):
             if row["dictionary_sha256"] != digest:
                 raise ValueError("the blocks were written with another dictionary")
-            begun = np.cumsum([0, *row["counts"]]).tolist()
+            begun = np.cumsum([row["start"], *row["counts"]]).tolist()
             at = [k for k, i in enumerate(row["doc_ids"]) if doc_id is None or i == doc_id]
             if not at:
                 continue
             ids = [_ids(unpacker.decompress(row["frames"][row["offsets"][k] : row["offsets"][k + 1]])) for k in at]
             yield pa.RecordBatch.from_pydict({
-                "part": [row["part"]] * len(at), "block": [row["block"]] * len(at), "doc_id": [row["doc_ids"][k] for k in at],
-                "before": [begun[k] for k in at], "n_tokens": [row["counts"][k] for k in at], "ids": ids})
+                "doc_id": [row["doc_ids"][k] for k in at], "start": [begun[k] for k in at],
+                "n_tokens": [row["counts"][k] for k in at], "ids": ids})
 
-    read = blocks.mapInArrow(run, "part long, block long, doc_id long, before long, n_tokens long, ids binary")
-    return read.join(starts, ["part", "block"]).select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return placed.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:

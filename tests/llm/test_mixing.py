@@ -47,7 +47,7 @@ def test_targets_repeats_and_order(docs, monkeypatch):
     weights = dict(zip(["Z", "a", "b", "c", "é", None], [5, 2, 1, 5, 2, 1]))
     assert targets == pytest.approx(filled_up(dict(sizes), weights, 3))
     for s in sizes:
-        assert abs(taken[s] - targets[s]) <= 24
+        assert abs(taken[s] - targets[s]) <= 2
     # The first weight falls over the run: more than half of that source's words come in its first half.
     first = [p for r in plan if source[r["doc_id"]] == "Z" for p in r["positions"]]
     assert sum(p < 0.5 for p in first) > len(first) / 2
@@ -55,7 +55,7 @@ def test_targets_repeats_and_order(docs, monkeypatch):
 
 
 def test_documents_come_in_order_and_as_often_as_planned(docs):
-    table = corpus(docs, {"a": 20, "b": 200})
+    table = corpus(docs, {"a": 20, "b": 200}).withColumnRenamed("lang", "position")
     mixed = mixing.mixed_documents(table)
     assert mixed.columns == table.columns
     uses = {r["doc_id"]: len(r["positions"]) for r in mixing.plan_mix(
@@ -66,6 +66,19 @@ def test_documents_come_in_order_and_as_often_as_planned(docs):
     assert got == {i: n for i, n in uses.items() if n}
 
 
+def test_large_documents_do_not_move_a_source_off_its_target(docs):
+    # Each source has a few texts far larger than all others, so that many a cut falls inside one.
+    rows = [(100 * s + k, "word " * (9000 if k < 4 else 20 + 11 * k), f"s{s}") for s in range(9) for k in range(40)]
+    table = docs(rows)
+    plan = mixing.plan_mix(table.select("doc_id", "source", mixing.word_count(table["text"]).alias("size"))).collect()
+    taken, target = defaultdict(int), {}
+    for r in plan:
+        taken[r["doc_id"] // 100] += r["size"] * len(r["positions"])
+        target[r["doc_id"] // 100] = r["target"]
+        assert len(r["positions"]) <= 3
+    assert all(abs(taken[s] - target[s]) <= 0.05 * target[s] for s in target)
+
+
 def test_no_words_and_no_rows(docs):
     for rows in ([], [(1, None), (2, "")]):
         table = docs(rows)
