@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logstats.operators.graph import connected_components
 from logstats.schemas import Learner, schema_of
 from logstats.session import input_table
-from logstats.sources.files import read_lines, split_delimited
+from logstats.sources.files import read_lines, split_delimited, write_json_lines
 
 LEARNER_SCHEMA = schema_of(Learner)
 
@@ -117,6 +117,30 @@ def learner_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_groups(learners(spark, data_dir))
 
 
+def personal_records(accounts: DataFrame, profiles: DataFrame, payments: DataFrame) -> DataFrame:
+    """All that is stored about each learner, one row a learner: lists of accounts, profiles and payments.
+
+    Equal entries appear once, in ascending order with nulls first.  A learner without entries of a kind has
+    an empty list; profiles without a learner are left out.
+    """
+    kinds = {
+        "accounts": (accounts, "id", ["name", "phone", "email"]),
+        "profiles": (profiles, "learner_id", ["name", "age", "favorite_color", "address", "tags", "note"]),
+        "payments": (payments, "customerId", ["transactionId", "itemId", "amountPaid"]),
+    }
+    rows = None
+    for kind, (source, owner, fields) in kinds.items():
+        part = source.select(F.col(owner).cast("long").alias("learner_id"), F.struct(*fields).alias(kind)).where("learner_id is not null")
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    return rows.groupBy("learner_id").agg(*(F.sort_array(F.collect_set(kind)).alias(kind) for kind in kinds))
+
+
+def export_personal_records(records: DataFrame, path: str) -> DataFrame:
+    """Write :func:`personal_records` as JSON Lines, one learner a line, and return them as written."""
+    write_json_lines(records, path)
+    return records.sparkSession.read.schema(records.schema).json(path)
+
+
 # Reference SQL (DuckDB): learner records split and typed independently.
 LEARNER_RECORDS_SQL = """
 WITH s AS (SELECT string_split(line, '|') AS f FROM learner_lines)

@@ -47,3 +47,25 @@ def test_long_chains_and_popular_values(spark):
     schema = "id int, name string, phone string, email string"
     check(spark, spark.createDataFrame(chain + popular + alone, schema))
     assert learners.account_groups(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_everything_about_a_learner_in_one_record(spark, tmp_path):
+    # Made up for the test: repeated entries, nulls, and learners known to one source only.
+    accounts = spark.createDataFrame(
+        [(1, "B", "2", None), (1, "A", "2", "x@example.com"), (1, "B", "2", None), (2, "C", "", "")],
+        "id int, name string, phone string, email string")
+    profiles = spark.createDataFrame(
+        [(3, "P", None, "red", ("X", None), ["b", "a"], None), (3, "P", None, "red", ("X", None), ["b", "a"], None),
+         (3, "P", 4, None, None, None, "n"), (None, "Q", 1, None, None, None, None)],
+        "learner_id long, name string, age long, favorite_color string, address struct<city:string,province:string>, tags array<string>, note string")
+    payments = spark.createDataFrame(
+        [(9, 1, 5, 2.5), (8, 1, 5, None), (9, 1, 5, 2.5)], "transactionId int, customerId int, itemId int, amountPaid double")
+    records = learners.personal_records(accounts, profiles, payments)
+    got = {r["learner_id"]: r.asDict(recursive=True) for r in learners.export_personal_records(records, f"{tmp_path}/out").collect()}
+    assert sorted(got) == [1, 2, 3]
+    assert [tuple(a.values()) for a in got[1]["accounts"]] == [("A", "2", "x@example.com"), ("B", "2", None)]
+    assert [tuple(p.values()) for p in got[1]["payments"]] == [(8, 5, None), (9, 5, 2.5)]
+    assert got[2]["profiles"] == [] and got[2]["payments"] == []
+    assert [tuple(p.values()) for p in got[3]["profiles"]] == [
+        ("P", None, "red", {"city": "X", "province": None}, ["b", "a"], None), ("P", 4, None, None, None, "n")]
+    assert spark.read.text(f"{tmp_path}/out").count() == 3
