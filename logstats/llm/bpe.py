@@ -152,12 +152,17 @@ class WordBpe:
         self.cache.update((c, b"".join([ids[w] for w in words])) for c, words in zip(chunks, split, strict=True))
 
     def _words(self, chunk: str) -> list[str]:
-        """The words of a piece of text; plain words, with or without a mark behind them, need no rules."""
-        if chunk.isascii():
-            if chunk.isalpha():
+        """The words of a piece of text, a character a byte; plain words, with or without a mark behind them, need no rules."""
+        if chunk.isalpha():
+            if chunk.isascii():
                 return [chunk]
-            if chunk[:-1].isalpha() and chunk[-1] in string.punctuation:
+            if not _BEYOND_LATIN(chunk):
+                return [_as_bytes(chunk)]
+        elif chunk[-1:] in _MARKS and chunk[:-1].isalpha():
+            if chunk.isascii():
                 return [chunk[:-1], chunk[-1]]
+            if not _BEYOND_LATIN(chunk):
+                return [_as_bytes(chunk[:-1]), chunk[-1]]
         return [w for w, _ in self.split(chunk)]
 
     def _pieces(self, text: str) -> list[str]:
@@ -203,6 +208,16 @@ class WordBpe:
 
 
 _BEYOND_LATIN = re.compile("[^\t-\r\x20-\u024f]").search
+_MARKS = frozenset(string.punctuation)
+#: Bytes that are no visible characters are written as those from U+0100 on, in order.
+_HIDDEN_BYTES = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
+
+
+def _as_bytes(word: str) -> str:
+    """The UTF-8 bytes of ``word`` as the characters that stand for them in the vocabulary."""
+    return word.encode().decode("latin-1").translate(_HIDDEN_BYTES)
+
+
 _CODECS: dict[int, WordBpe] = {}
 
 

@@ -29,6 +29,11 @@ def test_any_text_gives_the_librarys_ids(text):
     assert ids_of(text) == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
+def test_every_latin_letter_in_a_word():
+    words = [f"{before}{chr(c)}{after}" for c in range(0x21, 0x250) for before, after in (("", ""), ("a", "b"), ("a", "."), ("", "'s"))]
+    assert ids_of(" ".join(words)) == LIBRARY.encode(" ".join(words), add_special_tokens=False).ids
+
+
 def test_documents_round_through_ids(docs):
     rows = [*enumerate(ODD_TEXTS), (100, None), (100, None)]
     vocabulary = bpe.read_vocabulary()
