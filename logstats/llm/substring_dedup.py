@@ -6,9 +6,10 @@ same document or another.  Strings are judged on the input, so all copies go.
 Indexing every suffix would cost many times the text.  Instead each 200-byte window is known
 by the smallest hash of the 32-byte strings in it: equal windows have equal anchors, and
 neighbours share theirs, so one entry stands for some 80 windows.  Most repeats agree in their
-whole stretch of windows; where only a part agrees, at the ends of passages, windows are compared
-one by one.  Entries and windows are counted with partial sums and joined back to their places,
-so a passage that very many documents share is not gathered in one task.
+whole stretch of windows; where only a part agrees, at the ends of passages, the bytes of the
+stretches with one anchor are brought together and their windows compared.  Anchors that very many
+places share are not gathered in one task: their windows are counted one by one with partial sums
+and joined back to their places.
 
 Texts are UTF-8; a null text counts as empty, and texts under 200 bytes lose nothing.  Windows
 are compared by 64-bit hashes.  ``doc_id`` must be unique.  An empty table gives an empty result.
@@ -29,7 +30,12 @@ from logstats.session import checkpoint, input_table
 
 WINDOW = 200
 _ANCHOR = 32
-_BYTES_AT_ONCE = 1 << 20
+#: Texts are hashed in pieces whose hashes fit the processor's cache.
+_BYTES_AT_ONCE = 1 << 16
+#: Places of an anchor from which on its windows are counted over all tasks.
+_MANY_PLACES = 1000
+#: Stretches of up to 200 windows that are compared at once, besides the rest of the last anchor's.
+_STRETCHES_AT_ONCE = 20_000
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(1).integers(0, 2**63, 256, np.uint64)
 _RUN = np.dtype([("anchor", "<u8"), ("digest", "<u8"), ("doc_id", "<i8"), ("start", "<u4"), ("n", "<u2"), ("again", "<u2")])
@@ -44,19 +50,24 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _windows(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each start of a window in ``data``: its hash, and its smallest anchor's hash."""
-    n = len(data) - WINDOW + 1
+def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all windows of ``data``, and of all strings as long as an anchor."""
+    n = max(0, len(data) - WINDOW + 1)
     h, size = {1: _BYTES[data]}, 1
     while size < 128:
         h[2 * size] = h[size][:-size] * _power(size) + h[size][size:]
         size *= 2
-    whole = (h[128][:n] * _power(64) + h[64][128 : 128 + n]) * _power(8) + h[8][192 : 192 + n]
-    least, width, reach = _mix(h[_ANCHOR]), 1, WINDOW - _ANCHOR + 1
+    return (h[128][:n] * _power(64) + h[64][128 : 128 + n]) * _power(8) + h[8][192 : 192 + n], h[_ANCHOR]
+
+
+def _windows(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each start of a window in ``data``: its hash, and its smallest anchor's hash."""
+    whole, strings = _hashes(data)
+    least, width, reach = _mix(strings), 1, WINDOW - _ANCHOR + 1
     while 2 * width <= reach:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    return whole, np.minimum(least[:n], least[reach - width : reach - width + n])
+    return whole, np.minimum(least[: len(whole)], least[reach - width : reach - width + len(whole)])
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,32 +75,45 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
 
 
+def _counted(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... for each of the sizes."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
 def _runs(doc_ids: np.ndarray, texts: list[bytes]) -> np.ndarray:
     """Stretches of up to 200 windows with the same anchor; ``again`` if one of them holds a window twice."""
     data, begins = _joined(texts)
     if len(data) < WINDOW:
         return np.zeros(0, _RUN)
     whole, anchor = _windows(data)
-    doc = np.repeat(np.arange(len(texts)), np.diff(begins))[: len(whole)]
-    at = np.flatnonzero(np.arange(len(whole)) + WINDOW <= begins[doc + 1])
-    if not len(at):
-        return np.zeros(0, _RUN)
-    new = np.r_[True, (anchor[at[1:]] != anchor[at[:-1]]) | (doc[at[1:]] != doc[at[:-1]])]
-    first = np.flatnonzero(new)
-    within = np.arange(len(at)) - np.repeat(first, np.diff(np.r_[first, len(at)]))
-    first = np.flatnonzero(within % WINDOW == 0)
-    last = np.r_[first[1:], len(at)] - 1
+    ends = np.maximum(begins[1:] - WINDOW + 1, begins[:-1])
+    edges = np.unique(np.concatenate([np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, begins[:-1], ends]))
+    edges = np.append(edges[edges < len(whole)], len(whole))
+    first, n = edges[:-1], np.diff(edges)
+    doc = np.searchsorted(begins, first, "right") - 1
+    inside = first < ends[doc]
+    first, n = first[inside], n[inside]
+    pieces = -(-n // WINDOW)
+    step = WINDOW * _counted(pieces)
+    first, n = np.repeat(first, pieces) + step, np.minimum(np.repeat(n, pieces) - step, WINDOW)
+    doc, last = np.repeat(doc[inside], pieces), first + n - 1
     runs = np.zeros(len(first), _RUN)
-    runs["anchor"], runs["n"] = anchor[at[first]], last - first + 1
-    runs["digest"] = _mix(_mix(whole[at[first]]) + whole[at[last]] + runs["n"].astype(np.uint64))
+    runs["anchor"], runs["n"] = anchor[first], n
+    runs["digest"] = _mix(_mix(whole[first]) + whole[last] + n.astype(np.uint64))
+    runs["doc_id"], runs["start"] = doc_ids[doc], first - begins[doc]
     # Short periods repeat a window within its run.
-    run = np.repeat(np.arange(len(first)), runs["n"])
-    own = whole[at] + _mix(run.astype(np.uint64) + np.uint64(1))
-    ordered = np.sort(own)
+    ordered = np.sort(whole)
     twice = ordered[1:][ordered[1:] == ordered[:-1]]
-    if len(twice):
-        runs["again"][run[np.isin(own, twice)]] = 1
-    runs["doc_id"], runs["start"] = doc_ids[doc[at[first]]], at[first] - begins[doc[at[first]]]
+    if len(twice) and len(runs):
+        likely = np.zeros(1 << 16, bool)
+        likely[twice.astype(np.uint16)] = True
+        at = np.flatnonzero(likely[whole.astype(np.uint16)])
+        run = np.searchsorted(first, at, "right") - 1
+        within = (run >= 0) & (at <= last[run])
+        at, run = at[within], run[within]
+        order = np.lexsort((whole[at], run))
+        at, run = at[order], run[order]
+        runs["again"][run[1:][(run[1:] == run[:-1]) & (whole[at[1:]] == whole[at[:-1]])]] = 1
     return runs
 
 
@@ -133,19 +157,60 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "span": _spans(runs["start"], runs["n"], runs["again"])})
 
 
-def _details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashes of all windows of the runs to compare."""
-    for part, texts in _unpacked(batches, _BYTES_AT_ONCE):
-        data, begins = _joined(texts)
-        hashes, _ = _windows(data)
-        found = part["runs"].to_pylist()
-        sizes = [*map(len, found)]
-        span = np.concatenate([np.array(f, np.int64) for f in found])
-        start, n = span >> 9, span >> 1 & 255
-        place = np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        yield pa.RecordBatch.from_pydict({
-            "window": hashes[np.repeat(np.repeat(begins[:-1], sizes), n) + place].view("<i8"),
-            "doc_id": np.repeat(np.repeat(part["doc_id"].to_numpy(), sizes), n), "span": _spans(place, np.ones_like(place))})
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the runs to compare."""
+    for part, texts in _unpacked(batches, 16 * _BYTES_AT_ONCE):
+        rows = [(run["anchor"], doc_id, run["span"] >> 9, text[run["span"] >> 9 : (run["span"] >> 9) + (run["span"] >> 1 & 255) + WINDOW - 1])
+                for doc_id, text, runs in zip(part["doc_id"].to_pylist(), texts, part["runs"].to_pylist(), strict=True) for run in runs]
+        anchor, doc_id, start, content = zip(*rows, strict=True)
+        yield pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array(doc_id, pa.int64()), pa.array(start, pa.int64()), pa.array(content, pa.binary())],
+                                         ["anchor", "doc_id", "start", "content"])
+
+
+def _stretch_windows(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, document and start of each window of some stretches."""
+    data, begins = _joined(part["content"].to_pylist())
+    n = np.diff(begins) - WINDOW + 1
+    within = _counted(n)
+    return _hashes(data)[0][np.repeat(begins[:-1], n) + within], np.repeat(part["doc_id"].to_numpy(), n), np.repeat(part["start"].to_numpy(), n) + within
+
+
+def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (p for batch in batches for p in slices(batch, _BYTES_AT_ONCE)):
+        window, doc_id, start = _stretch_windows(part)
+        yield pa.RecordBatch.from_pydict({"window": window.view("<i8"), "doc_id": doc_id, "span": _spans(start, np.ones_like(start))})
+
+
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Stretches in order of their anchors, in parts that end where an anchor ends."""
+    held, last = [], None
+    for part in (p for batch in batches for p in slices(batch, _BYTES_AT_ONCE)):
+        anchor = part["anchor"].to_numpy()
+        if sum(p.num_rows for p in held) >= _STRETCHES_AT_ONCE and anchor[-1] != last:
+            more = int(np.searchsorted(anchor, last, "right"))
+            yield [*held, part.slice(0, more)]
+            held, part = [], part.slice(more)
+        held.append(part)
+        last = anchor[-1]
+    if held:
+        yield held
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows that occur more than once among stretches with the same anchor, neighbours in one row."""
+    for parts in _whole_anchors(batches):
+        window, doc_id, start = map(np.concatenate, zip(*(_stretch_windows(p) for p in parts if p.num_rows), strict=True))
+        order = np.argsort(window)
+        same = window[order[1:]] == window[order[:-1]]
+        repeated = np.zeros(len(window), bool)
+        repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+        doc_id, start = doc_id[repeated], start[repeated]
+        if len(start):
+            new = np.r_[True, (doc_id[1:] != doc_id[:-1]) | (start[1:] != start[:-1] + 1)]
+            # A row holds up to 200 windows.
+            first = np.flatnonzero(new)
+            first = np.flatnonzero(_counted(np.diff(np.r_[first, len(start)])) % WINDOW == 0)
+            yield pa.RecordBatch.from_pydict({"doc_id": doc_id[first], "span": _spans(start[first], np.diff(np.r_[first, len(start)]))})
 
 
 def _merged(found: list[int] | None) -> list[list[int]]:
@@ -160,7 +225,7 @@ def _merged(found: list[int] | None) -> list[list[int]]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, texts in _unpacked(batches, 4 * _BYTES_AT_ONCE):
+    for part, texts in _unpacked(batches, 64 * _BYTES_AT_ONCE):
         rows = []
         for text, found in zip(texts, part["found"].to_pylist(), strict=True):
             spans = _merged(found)
@@ -178,21 +243,28 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     texts = docs.mapInArrow(_packed, "doc_id long, packed binary")
-    runs = docs.mapInArrow(_entries, "anchor long, digest long, doc_id long, span long")
+    runs = checkpoint(docs.mapInArrow(_entries, "anchor long, digest long, doc_id long, span long"))
     again = F.col("span").bitwiseAND(1)
     anchors = runs.groupBy("anchor").agg(
         F.count("*").alias("n"), F.max(again).alias("again"), (F.min("digest") != F.max("digest")).alias("several")
-    ).where("n > 1 or again = 1").select("anchor", "several")
+    ).where("n > 1 or again = 1").select("anchor", "several", (F.col("n") >= _MANY_PLACES).alias("many"))
     shared = checkpoint(runs.join(anchors, "anchor"))
     kinds = shared.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
     whole = F.col("copies") > 1
     # One of each kind is enough to find the others' parts.
     compare = (F.col("several") | ((again == 1) & ~whole)) & (F.col("doc_id") == F.col("first"))
-    judged = checkpoint(shared.join(kinds, ["anchor", "digest"]).select("doc_id", "span", whole.alias("whole"), compare.alias("compare")).where("whole or compare"))
-    unsure = judged.where("compare").groupBy("doc_id").agg(F.collect_list("span").alias("runs"))
-    windows = texts.join(unsure, "doc_id").mapInArrow(_details, "window long, doc_id long, span long")
-    repeated = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    parts = windows.join(repeated, "window").select("doc_id", "span")
+    judged = checkpoint(shared.join(kinds, ["anchor", "digest"]).select(
+        "anchor", "doc_id", "span", "many", whole.alias("whole"), compare.alias("compare")).where("whole or compare"))
+
+    def stretches(which: str) -> DataFrame:
+        unsure = judged.where("compare").where(which).groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "span")).alias("runs"))
+        return texts.join(unsure, "doc_id").mapInArrow(_stretches, "anchor long, doc_id long, start long, content binary")
+
+    parts = stretches("not many").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compared, "doc_id long, span long")
+    if not judged.where("compare and many").isEmpty():
+        windows = stretches("many").mapInArrow(_window_rows, "window long, doc_id long, span long")
+        repeated = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+        parts = parts.union(windows.join(repeated, "window").select("doc_id", "span"))
     by_doc = judged.where("whole").select("doc_id", "span").union(parts).groupBy("doc_id").agg(F.collect_list("span").alias("found"))
     return texts.join(by_doc, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
 

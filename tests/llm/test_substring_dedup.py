@@ -6,6 +6,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from logstats.llm import substring_dedup as dedup
 
@@ -27,7 +29,9 @@ def result(df):
     return {r["doc_id"]: (sum(b - a for a, b in r["spans"]), len(r["spans"]), bytes(r["kept"])) for r in df.collect()}
 
 
-def test_same_as_looking_up_every_window(docs, monkeypatch):
+@pytest.mark.parametrize("many", [1000, 4])
+def test_same_as_looking_up_every_window(docs, monkeypatch, many):
+    monkeypatch.setattr(dedup, "_MANY_PLACES", many)
     draw = random.Random(6)
     text = lambda n: "".join(draw.choice("abcdefé 漢") for _ in range(n))
     passages = [text(n) for n in (150, 170, 185, 199, 200, 201, 260, 900)]
@@ -54,6 +58,7 @@ def test_a_frequent_passage_is_not_gathered_in_one_task(docs, monkeypatch):
         return keep(df)
 
     monkeypatch.setattr(dedup, "checkpoint", noted)
+    monkeypatch.setattr(dedup, "_MANY_PLACES", 50)
     draw = random.Random(7)
     text = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
     passage = text(700)
@@ -64,6 +69,16 @@ def test_a_frequent_passage_is_not_gathered_in_one_task(docs, monkeypatch):
     assert not any("FlatMapGroups" in plan for plan in plans)
 
 
+def test_parts_end_where_an_anchor_ends(monkeypatch):
+    monkeypatch.setattr(dedup, "_STRETCHES_AT_ONCE", 3)
+    anchors = [1, 1, 2, 2, 2, 2, 2, 3, 4, 4, 5, 6, 6]
+    for step in (1, 2, 5, 13):
+        batches = [pa.RecordBatch.from_pydict({"anchor": anchors[k : k + step]}) for k in range(0, len(anchors), step)]
+        parts = [[a for p in part for a in p["anchor"].to_pylist()] for part in dedup._whole_anchors(iter(batches))]
+        assert [a for part in parts for a in part] == anchors
+        assert all(x[-1] != y[0] for x, y in zip(parts, parts[1:]))
+
+
 def test_nothing_to_remove(docs):
     assert dedup.without_repeated_passages(docs([])).count() == 0
     assert result(dedup.without_repeated_passages(docs([(1, "short"), (2, None)]))) == {1: (0, 0, b"short"), 2: (0, 0, b"")}
