@@ -261,18 +261,27 @@ def load_batch(lines: DataFrame, ranges: DataFrame, root: str, batch: str,
     in_batch = F.coalesce(batch_of(F.col("log_file")), F.lit("")) == F.lit(batch)
     if batch:
         in_batch = F.col("log_file").contains(batch) & in_batch
-    parsed = parse_clean(lines.where(in_batch), line_col, prefix)
-    out = clean_outcome(parsed, ranges, list(lines.columns))
+    store_batch(parse_clean(lines.where(in_batch), line_col, prefix), ranges, root, batch, lines.columns)
+
+
+def store_batch(parsed: DataFrame, ranges: DataFrame, root: str, batch: str, keep: list[str]) -> None:
+    """Make the store at ``root`` hold exactly these parsed lines for ``batch``."""
+    out = clean_outcome(parsed, ranges, keep)
     (out.hint("rebalance", "outcome", "day").sortWithinPartitions("outcome", "day", "time")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("outcome", "day").parquet(f"{root}/batch={batch or UNDATED_BATCH}"))
 
 
-def read_batched_store(spark: SparkSession, root: str) -> DataFrame:
-    """All facts of a batch-loaded store, without the batch column."""
+def batched_facts(spark: SparkSession, root: str) -> DataFrame:
+    """All facts of a batch-loaded store, with the ``batch`` that brought them."""
     parts = [T.StructField("batch", T.StringType()), T.StructField("outcome", T.StringType())]
     stored = spark.read.schema(T.StructType(FACT_SCHEMA.fields + parts)).parquet(root)
-    return stored.where(F.col("outcome") == FACT_OUTCOME).select(*FACT_COLUMNS)
+    return stored.where(F.col("outcome") == FACT_OUTCOME).select(*FACT_COLUMNS, "batch")
+
+
+def read_batched_store(spark: SparkSession, root: str) -> DataFrame:
+    """All facts of a batch-loaded store, without the batch column."""
+    return batched_facts(spark, root).select(*FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- queries
