@@ -48,5 +48,6 @@ def connected_groups(held: DataFrame, plausible: Callable[[Column, Column], Colu
             continue
         links = found if links is None else links.union(found)
         components = checkpoint(connected_components(links))
-        apart = checkpoint(held.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
+        if turn < star_rounds:
+            apart = checkpoint(held.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
     return components
