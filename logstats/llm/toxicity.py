@@ -13,10 +13,12 @@ empty table gives an empty result; without labels of both kinds every score is 0
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,7 @@ _SYMBOLS = 28  # a break, a to z, any other letter
 _LITERAL = -7.0
 _CACHED_WORDS = 400_000
 _LETTERS_APART = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
+_RUNS = re.compile(r"(.)\1*", re.DOTALL).finditer
 _DOUBLED = re.compile(r"([^\W\d_])\1")
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„’…¡¿"
 _SIGNS = {c for c in LOOK_ALIKES if c in _EDGES}
@@ -76,25 +79,28 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(2, keepdims=True))
 
 
-def _readings(char: str, run: int) -> list[tuple[str, float]]:
-    """What ``run`` times ``char`` may mean, with the channel's log-probability."""
+@lru_cache(1 << 14)
+def _readings(char: str, run: int) -> list[tuple[str, tuple[int, ...], float]]:
+    """What up to two times ``char`` may mean, the symbols of that, and the channel's log-probability."""
     if char in SEPARATORS:
-        return [("", 0.0), (" ", 0.0)]
-    letters = LOOK_ALIKES.get(char, char if char.isalpha() else "")
-    out = [(letter * n, -0.7 * (n - 1) - np.log(len(letters))) for letter in letters for n in range(1, min(run, 2) + 1)]
-    return out if char.isalpha() else [*out, (" ", _LITERAL)]
+        out = [("", 0.0), (" ", 0.0)]
+    else:
+        letters = LOOK_ALIKES.get(char, char if char.isalpha() else "")
+        out = [(letter * n, -0.7 * (n - 1) - math.log(len(letters))) for letter in letters for n in range(1, run + 1)]
+        if not char.isalpha():
+            out.append((" ", _LITERAL))
+    return [(reading, tuple(map(_symbol, reading)), channel) for reading, channel in out]
 
 
 def restore(written: str, model: list) -> str:
     """The likeliest plain spelling of ``written``, in lower case."""
     states = {(0, 0): (0.0, None)}
-    for found in re.finditer(r"(.)\1*", written.lower(), re.DOTALL):
+    for found in _RUNS(written.lower()):
         after: dict = {}
-        for reading, channel in _readings(found[1], len(found[0])):
+        for reading, symbols, channel in _readings(found[1], min(len(found[0]), 2)):
             for (a, b), (score, path) in states.items():
                 score += channel
-                for char in reading:
-                    c = _symbol(char)
+                for c in symbols:
                     score += model[a][b][c]
                     a, b = b, c
                 if (a, b) not in after or score > after[a, b][0]:
