@@ -33,7 +33,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 _NO_PAIR = np.int64(1) << 62
 _CACHED_WORDS = 800_000
 _CHARS_AT_ONCE = 1_000_000
-_TREE_CELLS = 2_000_000
+#: Trees that advance together, small enough for the processor's cache.
+_TREE_CELLS = 60_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
