@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,8 @@ _CACHED_WORDS = 800_000
 _CHARS_AT_ONCE = 1_000_000
 #: Trees that advance together, small enough for the processor's cache.
 _TREE_CELLS = 60_000
+#: Longer words are left to the trees, whose time hardly grows with the length of a word.
+_SHORT_WORD = 100
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -182,10 +185,10 @@ class WordBpe:
             nonlocal chars
             if len(self.cache) > _CACHED_WORDS:
                 self.cache.clear()
-            wanted = set().union(*pending)
-            self._learn({p for p in wanted if p not in self.cache and p.__class__ is str})
-            for i in (p for p in wanted if p.__class__ is int):
+            new = set().union(*pending).difference(self.cache)
+            for i in new.intersection(self.special.values()):
                 self.cache[i] = np.int32(i).astype("<i4").tobytes()
+            self._learn(new.difference(self.special.values()))
             out.extend(b"".join(map(self.cache.__getitem__, pieces)) for pieces in pending)
             pending.clear()
             chars = 0
@@ -208,6 +211,30 @@ class WordBpe:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
+class ShortWordBpe(WordBpe):
+    """The same ids with words of common length merged by tiktoken, for jobs that write many ids."""
+
+    def __init__(self, vocabulary: str):
+        super().__init__(vocabulary)
+        spec = json.loads(vocabulary)["model"]
+        # A space, which no word holds, stands for the end of a word.  Ids rise in the order of merges.
+        end = spec["end_of_word_suffix"]
+        ranks = {(token.removesuffix(end) + " " * token.endswith(end)).encode(): i for token, i in spec["vocab"].items()}
+        self._short = tiktoken.Encoding("word_bpe", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self._ends = np.zeros(self.size, bool)
+        self._ends[[i for token, i in ranks.items() if token.endswith(b" ")]] = True
+
+    def _learn(self, chunks: set[str]) -> None:
+        short = [c for c in chunks if len(c) <= _SHORT_WORD]
+        super()._learn({c for c in chunks if len(c) > _SHORT_WORD})
+        split = [self._words(c) for c in short]
+        ids = self._short.encode_to_numpy(" ".join([w for words in split for w in words] + [""]))
+        word_ends = np.r_[0, np.flatnonzero(self._ends[ids]) + 1]
+        ends = (4 * word_ends[np.cumsum([0, *map(len, split)])]).tolist()
+        data = ids.astype("<i4").tobytes()
+        self.cache.update(zip(short, [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], strict=True))
+
+
 _BEYOND_LATIN = re.compile("[^\t-\r\x20-\u024f]").search
 _MARKS = frozenset(string.punctuation)
 #: Bytes that are no visible characters are written as those from U+0100 on, in order.
@@ -219,14 +246,14 @@ def _as_bytes(word: str) -> str:
     return word.encode().decode("latin-1").translate(_HIDDEN_BYTES)
 
 
-_CODECS: dict[int, WordBpe] = {}
+_CODECS: dict[tuple[int, type[WordBpe]], WordBpe] = {}
 
 
-def codec(vocabulary: str) -> WordBpe:
+def codec(vocabulary: str, kind: type[WordBpe] = WordBpe) -> WordBpe:
     """This process's encoder for a vocabulary file's text, built once."""
-    key = hash(vocabulary)
+    key = hash(vocabulary), kind
     if key not in _CODECS:
-        _CODECS[key] = WordBpe(vocabulary)
+        _CODECS[key] = kind(vocabulary)
     return _CODECS[key]
 
 

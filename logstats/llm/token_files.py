@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logstats.llm.bpe import codec, encode_texts, read_vocabulary
+from logstats.llm.bpe import ShortWordBpe, codec, encode_texts, read_vocabulary
 from logstats.llm.columns import slices
 from logstats.operators.joins import broadcast_if_small
 from logstats.session import input_table, run_folder
@@ -71,7 +71,7 @@ def _write_blocks(vocabulary: str, dictionary: bytes):
         packer = zstandard.ZstdCompressor(level=_LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary))
         part, block = TaskContext.get().partitionId(), 0
         for piece in (p for batch in batches for p in slices(batch, 2 << 20)):
-            encoded = codec(vocabulary).encode([t or "" for t in piece["text"].to_pylist()])
+            encoded = codec(vocabulary, ShortWordBpe).encode([t or "" for t in piece["text"].to_pylist()])
             ids = [np.append(np.frombuffer(e, "<i4"), END_ID) for e in encoded]
             frames = [packer.compress(_serialized(i)) for i in ids]
             doc_ids, counts = piece["doc_id"].to_pylist(), [len(i) for i in ids]

@@ -29,6 +29,14 @@ def test_any_text_gives_the_librarys_ids(text):
     assert ids_of(text) == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.text(max_size=40), max_size=3))
+def test_short_words_by_tiktoken_give_the_same_ids(texts):
+    texts = [*texts, *ODD_TEXTS, "twenty-one " * 9 + "é" * 101]
+    got = bpe.codec(bpe.read_vocabulary(), bpe.ShortWordBpe).encode(texts)
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in got] == [LIBRARY.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_every_latin_letter_in_a_word():
     words = [f"{before}{chr(c)}{after}" for c in range(0x21, 0x250) for before, after in (("", ""), ("a", "b"), ("a", "."), ("", "'s"))]
     assert ids_of(" ".join(words)) == LIBRARY.encode(" ".join(words), add_special_tokens=False).ids
