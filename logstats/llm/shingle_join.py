@@ -14,6 +14,9 @@ subset are candidates, and candidates are compared exactly.
 * Links matter only between documents that aren't connected yet: each group of candidates is
   first compared with one of its members, and with others in later rounds.  What is then
   still apart is compared pair by pair, so no link that would join two components is missed.
+* Unlike documents with a common passage can share more segments than they may skip.  So before
+  the last rounds, documents that are still apart are grouped anew by their rarest shingles, of
+  which two similar sets always share one, with enough shingles behind it to be similar.
 
 A null text has no words.  Documents without words are linked with nothing; equal sets are
 linked without any comparison.  An empty table gives an empty result.
@@ -222,6 +225,29 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "skip_own", "skip_above", "all_keys", "digest"])
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's shingles, one a row, with the size of the set."""
+    for part in (p for batch in batches for p in slices(batch)):
+        sets = shingle_sets(part["text"].to_pylist())
+        sizes = np.array([len(s) for s in sets])
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part["doc_id"].to_numpy(), sizes)), pa.array(np.repeat(sizes, sizes)),
+                                          pa.array(np.concatenate(sets).view(np.int64))], ["id", "size", "group_id"])
+
+
+def _by_rare_shingles(texts: DataFrame) -> DataFrame:
+    """Documents in groups by those of their shingles that come first when the rarest do.
+
+    ``rest`` is the number of a document's shingles from that one on.  Two similar sets have their
+    first common shingle early enough in both.
+    """
+    elements = texts.mapInArrow(_elements, "id long, size long, group_id long")
+    shared = elements.groupBy("group_id").agg(F.count("*").alias("n")).where("n > 1")
+    # Shingles that no other document has come before all others and bring nobody together.
+    from_last = Window.partitionBy("id").orderBy(F.desc("n"), "group_id")
+    ranked = elements.join(shared, "group_id").withColumn("rest", F.row_number().over(from_last).cast("long"))
+    return ranked.where(F.col("rest") * 100 >= F.col("size") * SIMILAR).select("group_id", "id", F.lit(True).alias("searches"), "size", "rest")
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of texts that are similar enough."""
     for part in (p for batch in batches for p in slices(batch)):
@@ -267,10 +293,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     held = checkpoint(held.join(searched.select("group_id"), "group_id"))
     texts = checkpoint(docs.join(held.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
-    def similar_sizes(x: Column, y: Column) -> Column:
-        return F.least(x["size"], y["size"]) * 100 >= F.greatest(x["size"], y["size"]) * SIMILAR
+    def enough_to_share(x: Column, y: Column) -> Column:
+        return F.least(x["rest"], y["rest"]) * (100 + SIMILAR) >= (x["size"] + y["size"]) * SIMILAR
+
+    def regroup(ids: DataFrame) -> DataFrame:
+        return _by_rare_shingles(texts.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"))
 
-    components = connected_groups(held, similar_sizes, lambda pairs: _links(pairs, texts))
+    components = connected_groups(held.withColumn("rest", F.col("size")), enough_to_share, lambda pairs: _links(pairs, texts), regroup=regroup)
     components = components.select(F.col("id").alias("first"), "component")
     return known.join(components, "first", "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
 

@@ -61,6 +61,17 @@ def test_a_large_family(docs):
     assert got == brute_force(rows)
 
 
+def test_unlike_documents_with_a_common_passage_are_not_compared_pair_by_pair(docs, monkeypatch):
+    passage = " ".join(f"common{k}" for k in range(40))
+    rows = [(i, f"{passage} " + " ".join(f"own{i}x{k}" for k in range(14))) for i in range(300)]
+    rows += [(1000 + i, text + " more") for i, text in rows[:5]]
+    compared, links = [], join._links
+    monkeypatch.setattr(join, "_links", lambda pairs, texts: compared.append(pairs.count()) or links(pairs, texts))
+    got = {r["doc_id"]: r["component_id"] for r in join.near_duplicates(docs(rows)).collect()}
+    assert got == {i: i % 1000 for i, _ in rows}
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_every_similar_pair_shares_a_key():
     draw = np.random.default_rng(4)
     for size in [*range(4, 60), 100, 333, 1000]:
