@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,18 +44,13 @@ SIMILAR = 80
 _BAND_RATIO = 1.6
 _KEYS_PER_BUCKET = 500_000
 _KEYS_AT_ONCE = 2_000_000
-_CACHED_WORDS = 400_000
+_FACTOR = 0x9E3779B97F4A7C15
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_HASHES = _WordHashes()
+_IS_SPACE = np.zeros(256, bool)
+_IS_SPACE[[*b" \t\n\r\v\f"]] = True
+#: Longer words are hashed one by one.
+_LONG_WORD = 64
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -64,19 +60,45 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of ``text``, and where they start."""
+    # Eight bytes more than the text, so that eight can be read from any place.
+    codes = np.frombuffer(text + b" " * 8, np.uint8)
+    edges = np.flatnonzero(np.diff(_IS_SPACE[codes], prepend=True))
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(codes) - 7, "<u8", codes, strides=(1,))
+    h = sizes.astype(np.uint64)
+    left = np.flatnonzero(sizes <= _LONG_WORD)
+    at = 0
+    while len(left):
+        unused = np.maximum(8 - (sizes[left] - at), 0).astype(np.uint64) * np.uint64(8)
+        h[left] = _mix((h[left] * np.uint64(_FACTOR)) ^ (eights[starts[left] + at] << unused))
+        at += 8
+        left = left[sizes[left] > at]
+    for k in np.flatnonzero(sizes > _LONG_WORD).tolist():
+        h[k] = xxhash.xxh3_64_intdigest(text[starts[k] : starts[k] + sizes[k]])
+    return h, starts
+
+
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     """The set of hashed shingles of each text, sorted.  Only A to Z are folded to lower case."""
-    if len(_HASHES) > _CACHED_WORDS:
-        _HASHES.clear()
+    encoded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
+    h, starts = _hashed_words(b" ".join(encoded).lower())
+    ends = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in encoded])).tolist()
+    rolled = np.zeros(max(0, len(h) - WORDS + 1), np.uint64)
+    for k in range(WORDS):
+        rolled = rolled * np.uint64(_FACTOR) + h[k : len(h) - WORDS + k + 1]
+    rolled = _mix(rolled + np.uint64(WORDS))
     out = []
-    for text in texts:
-        words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-        h = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
-        n = min(WORDS, len(h))
-        rolled = np.zeros(len(h) - n + 1 if n else 0, np.uint64)
-        for k in range(n):
-            rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + h[k : len(h) - n + k + 1]
-        out.append(np.unique(_mix(rolled + np.uint64(n))))
+    for a, b in pairwise([0, *ends]):
+        if b - a >= WORDS:
+            found = np.sort(rolled[a : b - WORDS + 1])
+            out.append(found[np.r_[True, found[1:] != found[:-1]]])
+            continue
+        whole = np.zeros(min(1, b - a), np.uint64)
+        for word in h[a:b]:
+            whole = whole * np.uint64(_FACTOR) + word
+        out.append(_mix(whole + np.uint64(b - a)))
     return out
 
 

@@ -48,6 +48,23 @@ def families(seed, count, lengths, copies):
     return list(enumerate(rows))
 
 
+def test_sets_hold_each_five_words_once():
+    rng = random.Random(5)
+    # Made up for the test: words around the lengths that are hashed in one go, and all kinds of white space.
+    words = ["a", "A", "b", "\x1c", "\x85", "é" * 4, "x" * 8, "x" * 9, "x" * 64, "x" * 65, "x" * 64 + "y"]
+    texts = [None, "", " \t", *("".join(rng.choice(words) + rng.choice([" ", "\n", "\t\r", "\v", "\f "]) for _ in range(rng.randrange(12)))
+                              for _ in range(3000))]
+    hashes = {}
+    for text, found in zip(texts, join.shingle_sets(texts), strict=True):
+        plain = (text or "").encode().lower().split()
+        want = {tuple(plain[k : k + 5]) for k in range(max(1, len(plain) - 4))} if plain else set()
+        assert len(found) == len(want) and (np.diff(found.astype(object)) > 0).all()
+        if len(want) == 1:
+            assert hashes.setdefault(*want, found[0]) == found[0]
+    assert len(set(hashes.values())) == len(hashes)
+    assert join.shingle_sets([]) == []
+
+
 def test_same_as_comparing_all_pairs(docs):
     rows = families(1, 60, [1, 3, 5, 6, 8, 9, 10, 13, 20, 40, 90, 300, 1500], 8)
     rows += [(9000, None), (9001, ""), (9002, " \n"), (9003, "One two"), (9004, "one\vTWO"), (9005, "É x"), (9006, "é x")]
