@@ -18,6 +18,7 @@ import os
 import re
 import string
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from logstats.session import input_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 _NO_PAIR = np.int64(1) << 62
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 200_000
 _CHARS_AT_ONCE = 1_000_000
 #: Trees that advance together, small enough for the processor's cache.
 _TREE_CELLS = 60_000
@@ -51,16 +52,29 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
-class WordBpe:
-    """Encoder and decoder for one vocabulary with word-end marks."""
+class WordTokens:
+    """The tokens of one vocabulary, which is all that decoding needs."""
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
-        ids, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        ids = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = [""] * (max([*ids.values(), *self.special.values()]) + 1)
         for token, i in [*ids.items(), *self.special.items()]:
             self.tokens[i] = token
+
+    def decode(self, ids: list[int]) -> str:
+        """The tokens of ``ids``, special ones included, joined by one space."""
+        return " ".join(map(self.tokens.__getitem__, ids))
+
+
+class WordBpe(WordTokens):
+    """Encoder and decoder for one vocabulary with word-end marks."""
+
+    def __init__(self, vocabulary: str):
+        super().__init__(vocabulary)
+        spec = json.loads(vocabulary)
+        ids, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         # Ids of the characters that stand for bytes, by code point, inside a word and at its end.
         self.inner, self.final = np.zeros((2, 512), np.int64)
         for c in (c for c in ids if len(c) == 1):
@@ -206,10 +220,6 @@ class WordBpe:
         flush()
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens of ``ids``, special ones included, joined by one space."""
-        return " ".join(map(self.tokens.__getitem__, ids))
-
 
 class ShortWordBpe(WordBpe):
     """The same ids with words of common length merged by tiktoken, for jobs that write many ids."""
@@ -246,11 +256,11 @@ def _as_bytes(word: str) -> str:
     return word.encode().decode("latin-1").translate(_HIDDEN_BYTES)
 
 
-_CODECS: dict[tuple[int, type[WordBpe]], WordBpe] = {}
+_CODECS: dict[tuple[int, type[WordTokens]], WordTokens] = {}
 
 
-def codec(vocabulary: str, kind: type[WordBpe] = WordBpe) -> WordBpe:
-    """This process's encoder for a vocabulary file's text, built once."""
+def codec(vocabulary: str, kind: type[WordTokens] = WordBpe) -> Any:
+    """This process's encoder or decoder for a vocabulary file's text, built once."""
     key = hash(vocabulary), kind
     if key not in _CODECS:
         _CODECS[key] = kind(vocabulary)
@@ -274,7 +284,7 @@ def decode_ids(df: DataFrame, vocabulary: str, ids: str = "ids", text: str = "de
     """``df`` with the text of token-id column ``ids`` in a new column ``text``; null ids give ''."""
 
     def decode(column: pa.Array) -> Iterator[pa.Array]:
-        bpe = codec(vocabulary)
+        bpe = codec(vocabulary, WordTokens)
         flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
         yield pa.array([bpe.decode(flat[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
 

@@ -54,5 +54,18 @@ def test_documents_round_through_ids(docs):
         assert row["decoded"] == LIBRARY.decode(want, skip_special_tokens=False)
 
 
+def test_few_words_are_remembered():
+    encoder = bpe.ShortWordBpe(bpe.read_vocabulary())
+    for start in range(0, 600_000, 100_000):
+        encoder.encode([" ".join(f"w{k}" for k in range(start, start + 100_000))])
+        assert len(encoder.cache) <= 300_000
+
+
+def test_decoding_needs_no_merges():
+    tokens = bpe.WordTokens(bpe.read_vocabulary())
+    assert tokens.decode(ids_of("ab 1")) == LIBRARY.decode(ids_of("ab 1"), skip_special_tokens=False)
+    assert not hasattr(tokens, "pair_keys")
+
+
 def test_empty_table(docs):
     assert bpe.encode_texts(docs([]), bpe.read_vocabulary()).count() == 0
