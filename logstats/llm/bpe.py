@@ -197,9 +197,11 @@ class WordBpe(WordTokens):
 
         def flush() -> None:
             nonlocal chars
+            used = set().union(*pending)
             if len(self.cache) > _CACHED_WORDS:
-                self.cache.clear()
-            new = set().union(*pending).difference(self.cache)
+                # Frequent words are in most batches, so those of this one are worth keeping.
+                self.cache = {c: self.cache[c] for c in used.intersection(self.cache)}
+            new = used.difference(self.cache)
             for i in new.intersection(self.special.values()):
                 self.cache[i] = np.int32(i).astype("<i4").tobytes()
             self._learn(new.difference(self.special.values()))
@@ -229,26 +231,33 @@ class ShortWordBpe(WordBpe):
         spec = json.loads(vocabulary)["model"]
         # A space, which no word holds, stands for the end of a word.  Ids rise in the order of merges.
         end = spec["end_of_word_suffix"]
-        ranks = {(token.removesuffix(end) + " " * token.endswith(end)).encode(): i for token, i in spec["vocab"].items()}
+        ranks = {_bytes_of(token.removesuffix(end)) + b" " * token.endswith(end): i
+                 for token, i in spec["vocab"].items() if _SPACE not in token}
         self._short = tiktoken.Encoding("word_bpe", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
-        self._ends = np.zeros(self.size, bool)
-        self._ends[[i for token, i in ranks.items() if token.endswith(b" ")]] = True
+        self._line_end = ranks[b"\n "]
 
     def _learn(self, chunks: set[str]) -> None:
         short = [c for c in chunks if len(c) <= _SHORT_WORD]
-        super()._learn({c for c in chunks if len(c) > _SHORT_WORD})
-        split = [self._words(c) for c in short]
-        ids = self._short.encode_to_numpy(" ".join([w for words in split for w in words] + [""]))
-        word_ends = np.r_[0, np.flatnonzero(self._ends[ids]) + 1]
-        ends = (4 * word_ends[np.cumsum([0, *map(len, split)])]).tolist()
+        if _BEYOND_LATIN("\n".join(short)):
+            short = [c for c in short if not _BEYOND_LATIN(c)]
+        super()._learn(chunks.difference(short))
+        # All pieces are split and merged as one text, with a line end, which no piece holds, behind each.
+        ids = self._short.encode_to_numpy(" ".join([*_LATIN_WORDS("\n".join([*short, ""])), ""]))
+        ends = 4 * np.flatnonzero(ids == self._line_end)
         data = ids.astype("<i4").tobytes()
-        self.cache.update(zip(short, [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], strict=True))
+        self.cache.update(zip(short, [data[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist(), strict=False)], strict=True))
 
 
 _BEYOND_LATIN = re.compile("[^\t-\r\x20-\u024f]").search
 _MARKS = frozenset(string.punctuation)
+_LATIN = [*map(chr, range(0x250))]
+_LETTERS, _NUMBERS = ("".join(filter(kind, _LATIN)) for kind in (str.isalpha, str.isnumeric))
+#: The vocabulary's rules for splitting lower-case text, within Latin letters; line ends are words of their own.
+_LATIN_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|\n|[^\s{_LETTERS}{_NUMBERS}]+").findall
 #: Bytes that are no visible characters are written as those from U+0100 on, in order.
 _HIDDEN_BYTES = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
+_SHOWN_BYTES = {shown: b for b, shown in _HIDDEN_BYTES.items()}
+_SPACE = chr(_HIDDEN_BYTES[32])
 
 
 def _as_bytes(word: str) -> str:
@@ -256,6 +265,11 @@ def _as_bytes(word: str) -> str:
     return word.encode().decode("latin-1").translate(_HIDDEN_BYTES)
 
 
+def _bytes_of(token: str) -> bytes:
+    """The bytes that the characters of ``token`` stand for."""
+    return token.translate(_SHOWN_BYTES).encode("latin-1")
+
+
 _CODECS: dict[tuple[int, type[WordTokens]], WordTokens] = {}
 
 

@@ -42,6 +42,14 @@ def test_every_latin_letter_in_a_word():
     assert ids_of(" ".join(words)) == LIBRARY.encode(" ".join(words), add_special_tokens=False).ids
 
 
+def test_short_latin_pieces_are_split_together():
+    encoder = bpe.ShortWordBpe(bpe.read_vocabulary())
+    encoder.split = None  # the rules engine, which takes one piece at a time
+    letters = [c for c in map(chr, range(0x21, 0x250)) if max(c.lower()) < "\u0250"]
+    text = " ".join(f"{a}{c}{b}" for c in letters for a, b in (("", ""), ("a", "b"), ("1", "."), ("'", "'s"), ("", "''ll_2")))
+    assert np.frombuffer(encoder.encode([text])[0], "<i4").tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_round_through_ids(docs):
     rows = [*enumerate(ODD_TEXTS), (100, None), (100, None)]
     vocabulary = bpe.read_vocabulary()
