Vector search: add common terms to whole score rows (op5_vector_top_k)

Symptom: Nearly all of the search's time went into adding up scores in Python, about ten times what the arithmetic needs.
Evidence: A term was added to whole rows only if every vector of both blocks held it. One zero among thousands of rows was enough to pick out single scores by index instead. Profiled on one pair of blocks, scoring and selecting took 2.8 s of 2.9 s; with whole rows the pair takes 0.4 s.
Fix: Terms held by more than an eighth of the row pairs are added to whole rows, a few queries at a time so that their scores stay in the cache. Rarer terms still touch only the scores they change.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 218 -> 136 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8161 -> 817 s, shuffle 1.92 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 307 -> 26 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 0.6 GB of input CPU 179 -> 116 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,7 +4,8 @@ Queries and candidates are dealt into blocks, and each pair of blocks is one
 task's work: every term of the query block's sparse rows scatters its weighted
 postings into a dense score array, the best ``k`` of each row are selected by
 partition, and the blocks' winners are merged per query.  No block grows with the
-data; only their number does.
+data; only their number does.  Terms that most rows hold are added to whole rows of
+the array, which costs far less for each score than picking out the rows that hold them.
 
 Vectors that are null or hold a null or non-finite component take no part.  Vectors
 may differ in length; missing terms count as 0.  Rows with the query's own id are
@@ -24,6 +25,7 @@ from logstats.session import checkpoint, input_table
 
 _QUERIES_PER_BLOCK = 2048
 _CANDIDATES_PER_BLOCK = 2048
+_QUERIES_AT_ONCE = 64  # few enough for their scores to stay in the processor's cache from term to term
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -49,19 +51,37 @@ def _postings(weights: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     return {int(t): (row[at], values[at]) for t, at in zip(terms, np.split(order, starts[1:]), strict=True)}
 
 
-def _search_block(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    """The best ``k`` candidates of the block for each of its queries."""
-    candidates = candidates.sort_by("id")
-    asks, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
-    scores = np.zeros((len(asks), len(ids)), np.int64)
+def _column(length: int, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A term's weights in all rows, 0 in those without it."""
+    column = np.zeros(length, np.int64)
+    column[rows] = weights
+    return column
+
+
+def _scores(queries: pa.Table, candidates: pa.Table) -> np.ndarray:
+    """The score of every candidate for every query, added up term by term."""
+    scores = np.zeros((len(queries), len(candidates)), np.int64)
     postings = _postings(candidates["weights"])
+    common = []
     for term, (rows, weights) in _postings(queries["weights"]).items():
         if term in postings:
             found, posted = postings[term]
-            if len(found) == len(ids) and len(rows) == len(asks):
-                scores += weights[:, None] * posted
+            if 8 * len(rows) * len(found) > scores.size:
+                common.append((_column(len(queries), rows, weights), _column(len(candidates), found, posted)))
             else:
                 scores[np.ix_(rows, found)] += weights[:, None] * posted
+    for at in range(0, len(queries), _QUERIES_AT_ONCE):
+        part = slice(at, at + _QUERIES_AT_ONCE)
+        for weights, posted in common:
+            scores[part] += weights[part, None] * posted
+    return scores
+
+
+def _search_block(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+    """The best ``k`` candidates of the block for each of its queries."""
+    candidates = candidates.sort_by("id")
+    asks, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
+    scores = _scores(queries, candidates)
     nothing = np.iinfo(np.int64).min
     scores[asks[:, None] == ids] = nothing
     k = min(k, len(ids))

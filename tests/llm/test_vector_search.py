@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from logstats.llm import vector_search
@@ -34,3 +36,33 @@ def test_fewer_rows_than_asked_for_and_none(spark):
     assert sorted(tuple(r) for r in vector_search.top_k(rows, rows, 5).collect()) == [(1, 1, 2, 6), (2, 1, 1, 6)]
     assert vector_search.top_k(rows.where("id > 5"), rows, 5).count() == 0
     assert vector_search.top_k(rows, rows.where("id > 5"), 5).count() == 0
+
+
+def _table(weights: np.ndarray) -> pa.Table:
+    return pa.table({"id": np.arange(len(weights)), "weights": pa.array(list(weights))})
+
+
+def test_scores_of_common_and_rare_terms():
+    draw = np.random.default_rng(5)
+    held = draw.random((300, 40)) < np.linspace(0, 1, 40)  # from a term that no row holds to one that nearly all do
+    weights = np.where(held, draw.integers(-300, 300, held.shape), 0)
+    assert (vector_search._scores(_table(weights[:130]), _table(weights[130:])) == weights[:130] @ weights[130:].T).all()
+
+
+def test_common_terms_are_added_to_whole_rows(monkeypatch):
+    weights = np.random.default_rng(6).integers(1, 300, (200, 8))
+    weights[np.arange(0, 200, 25), np.arange(8)] = 0  # every term is missing in one row
+    want = weights[:100] @ weights[100:].T
+    monkeypatch.setattr(vector_search.np, "ix_", None)  # picks single scores
+    assert (vector_search._scores(_table(weights[:100]), _table(weights[100:])) == want).all()
+
+
+def test_repeated_ids(spark):
+    rows = [(1, [3, 0]), (1, [2, 1]), (2, [1, 1]), (2, [1, 1]), (3, None), (3, [0, 5])]
+    table = spark.createDataFrame(rows, "id long, weights array<long>")
+    got = sorted(tuple(r) for r in vector_search.top_k(table, table, 3).collect())
+    assert got == [  # the smallest vector of an id asks, and every row of another id can be found
+        (1, 1, 3, 5), (1, 2, 2, 3), (1, 3, 2, 3),
+        (2, 1, 3, 5), (2, 2, 1, 3), (2, 3, 1, 3),
+        (3, 1, 1, 5), (3, 2, 2, 5), (3, 3, 2, 5),
+    ]
