Vector search: keep scores in 32 bits where they fit (op5_vector_top_k)

Symptom: Adding up scores was still the largest single cost of the search.
Evidence: Every product and sum was a 64-bit integer, which takes twice the memory traffic of a 32-bit one and is slower to multiply. One pair of blocks took 0.39 s.
Fix: A pair of blocks whose largest possible sum fits 32 bits is scored in 32-bit integers, any other in 64-bit ones as before. The bound comes from the weights of that pair.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 218 -> 136 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8161 -> 817 s, shuffle 1.92 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 307 -> 26 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 0.6 GB of input CPU 179 -> 116 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -51,23 +51,33 @@ def _postings(weights: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     return {int(t): (row[at], values[at]) for t, at in zip(terms, np.split(order, starts[1:]), strict=True)}
 
 
-def _column(length: int, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _score_type(queries: dict, candidates: dict) -> type:
+    """32-bit integers if no sum of products can leave their range, else 64-bit ones."""
+    def largest(weights: np.ndarray) -> int:
+        return max(int(weights.max()), -int(weights.min()))
+
+    most = sum(largest(queries[t][1]) * largest(candidates[t][1]) for t in queries.keys() & candidates.keys())
+    return np.int32 if most <= np.iinfo(np.int32).max else np.int64
+
+
+def _column(length: int, rows: np.ndarray, weights: np.ndarray, kind: type) -> np.ndarray:
     """A term's weights in all rows, 0 in those without it."""
-    column = np.zeros(length, np.int64)
+    column = np.zeros(length, kind)
     column[rows] = weights
     return column
 
 
 def _scores(queries: pa.Table, candidates: pa.Table) -> np.ndarray:
     """The score of every candidate for every query, added up term by term."""
-    scores = np.zeros((len(queries), len(candidates)), np.int64)
-    postings = _postings(candidates["weights"])
+    asked, postings = _postings(queries["weights"]), _postings(candidates["weights"])
+    kind = _score_type(asked, postings)
+    scores = np.zeros((len(queries), len(candidates)), kind)
     common = []
-    for term, (rows, weights) in _postings(queries["weights"]).items():
+    for term, (rows, weights) in asked.items():
         if term in postings:
             found, posted = postings[term]
             if 8 * len(rows) * len(found) > scores.size:
-                common.append((_column(len(queries), rows, weights), _column(len(candidates), found, posted)))
+                common.append((_column(len(queries), rows, weights, kind), _column(len(candidates), found, posted, kind)))
             else:
                 scores[np.ix_(rows, found)] += weights[:, None] * posted
     for at in range(0, len(queries), _QUERIES_AT_ONCE):
@@ -82,7 +92,7 @@ def _search_block(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
     candidates = candidates.sort_by("id")
     asks, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
     scores = _scores(queries, candidates)
-    nothing = np.iinfo(np.int64).min
+    nothing = np.iinfo(scores.dtype).min
     scores[asks[:, None] == ids] = nothing
     k = min(k, len(ids))
     if k and len(asks):
@@ -94,7 +104,7 @@ def _search_block(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
     row, at = row[order], at[order]
     best = np.arange(len(row)) - np.searchsorted(row, row) < k
     row, at = row[best], at[best]
-    return pa.table({"query_id": asks[row], "vec_id": ids[at], "score": scores[row, at]})
+    return pa.table({"query_id": asks[row], "vec_id": ids[at], "score": scores[row, at].astype(np.int64)})
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:

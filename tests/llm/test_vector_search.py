@@ -57,6 +57,13 @@ def test_common_terms_are_added_to_whole_rows(monkeypatch):
     assert (vector_search._scores(_table(weights[:100]), _table(weights[100:])) == want).all()
 
 
+def test_scores_are_as_wide_as_their_largest_sum():
+    for largest, kind in ((2**14, np.int32), (2**15, np.int64), (2**30, np.int64)):
+        weights = np.array([[largest, -largest, 0], [largest, 0, 1], [-largest, largest, 1]])
+        scores = vector_search._scores(_table(weights), _table(weights))
+        assert scores.dtype == kind and (scores == weights @ weights.T).all()
+
+
 def test_repeated_ids(spark):
     rows = [(1, [3, 0]), (1, [2, 1]), (2, [1, 1]), (2, [1, 1]), (3, None), (3, [0, 5])]
     table = spark.createDataFrame(rows, "id long, weights array<long>")
