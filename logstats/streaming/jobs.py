@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logstats.functions.logline import SITE_PREFIX, SITE_ZONE, wall_clock_seconds, wall_clock_text, zone_offset_seconds
 from logstats.operators.ranking import top_k_per_group
+from logstats.operators.region import exploded_size
 from logstats.operators.sessions import EPOCH_DAY
 from logstats.plans.ingest import ingest_parsed, rejected, to_facts
 from logstats.schemas import FACT_COLUMNS, FACT_SCHEMA
@@ -61,14 +62,15 @@ def ingest_stream(spark: SparkSession, source: str, ranges: DataFrame, facts_pat
     Each micro-batch is parsed once, cached, and written twice: facts under
     ``day=<day>/epoch=<batch id>`` and rejects under ``epoch=<batch id>``,
     both with dynamic partition overwrite, so a replayed batch replaces its
-    own output.
+    own output.  The range table is static, so it is counted once, not in every batch.
     """
     raw = raw_stream(spark, source, max_files_per_trigger)
+    ranges_size = exploded_size(ranges)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         parsed = ingest_parsed(batch, "line").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            facts = to_facts(parsed, ranges).withColumn("epoch", F.lit(epoch_id))
+            facts = to_facts(parsed, ranges, ranges_size).withColumn("epoch", F.lit(epoch_id))
             (facts.hint("rebalance", "day").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("day", "epoch").parquet(facts_path))

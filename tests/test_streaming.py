@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from logstats.operators import region
 from logstats.operators.ranking import city_top_videos
 from logstats.plans import ingest
 from logstats.session import input_table
@@ -54,6 +55,21 @@ def test_ingest_survives_restart_without_loss_or_repeats(spark, sf0001):
     assert spark.read.parquet(rejects_path).count() == want_bad.count()
 
 
+def test_ingest_counts_ranges_once(spark, sf0001, monkeypatch):
+    _, src, first, second = source_and_parts(spark, sf0001)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    arrive(spark, first.coalesce(1), src, 1)
+    arrive(spark, second.coalesce(1), src, 2)
+    counted = []
+    monkeypatch.setattr(region, "exploded_size", lambda ranges: counted.append(ranges) or 0)  # for each batch
+    jobs.ingest_stream(
+        spark, src + "/*", input_table(spark, sf0001, "ip_ranges"), *(os.path.join(out, n) for n in ("facts", "rejected", "ckpt")),
+        max_files_per_trigger=1,
+    ).awaitTermination()
+    epochs = spark.read.parquet(os.path.join(out, "facts")).select("epoch").distinct().count()
+    assert epochs == 2 and not counted
+
+
 def test_dedupe_passes_each_position_once(spark, sf0001):
     raw, src, first, second = source_and_parts(spark, sf0001)
     out = tempfile.mkdtemp(prefix="stream-out-")
